@@ -209,8 +209,11 @@ def quiet_days(spark, root, per_month=5):
 
 def monthly_quiet_days(spark, root):
     t = _t(spark, root)
-    r = SE.resample_minute(t.vector_samples).where(F.col("n") > 0)
-    m = r.join(_baseline(t).select("station", "h0"), "station").select(
+    v = t.vector_samples.select("station", "time", FL.valid("x").alias("x")).where(
+        F.col("time").isNotNull() & F.col("x").isNotNull())
+    per_min = v.groupBy("station", F.date_trunc("minute", "time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("x_mean")).where(F.col("n") >= 20)
+    m = per_min.join(_baseline(t).select("station", "h0"), "station").select(
         "station", "minute", (F.col("h0") + F.col("x_mean")).alias("h"))
     q = Q.quiet_days(Q.daily_activity(m))
     return q.select("station", "month", "rank", "day", "delta_h", "n")
@@ -549,3 +552,29 @@ def news_digest(spark, root):
 
 def aurora_reports(spark, root):
     return FD.aurora_reports(_t(spark, root).aurora_responses)
+
+
+# ------------------------------------------------------------------ ingest and streams
+def vector_ingest(spark, root):
+    from geoflux.sinks.ingest import vector_ingest as ingest
+    store = new_store(spark, "ingest")
+    return ingest(_t(spark, root).vector_samples, store.path("vector_clean"), store.path("vector_quarantine"))
+
+
+def _source(root):
+    return f"{root.rstrip('/')}/vector_samples.parquet"
+
+
+def minute_residual_stream(spark, root):
+    from geoflux.streaming import live
+    return live.minute_residual_stream(spark, _source(root), _t(spark, root), new_store(spark, "stream"))
+
+
+def decomposition_stream(spark, root):
+    from geoflux.streaming import live
+    return live.decomposition_stream(spark, _source(root), _t(spark, root), new_store(spark, "stream"))
+
+
+def k_index_hourly_stream(spark, root):
+    from geoflux.streaming import live
+    return live.k_index_hourly_stream(spark, _source(root), _t(spark, root), new_store(spark, "stream"))
