@@ -34,8 +34,10 @@ def hampel(df: DataFrame, keys: list[str], order: list[Column] | None = None, va
     b = b.withColumn("_arr", F.collect_list(value).over(w.rowsBetween(-window, window)))
     interior = (F.col("pos") > window) & (F.col("pos") <= F.col("n_total") - window)
     b = b.withColumn("median", F.when(interior, F.element_at(F.sort_array("_arr"), window + 1)))
-    b = b.withColumn("_mad", F.when(interior, F.element_at(
-        F.sort_array(F.transform("_arr", lambda v: F.abs(v - F.col("median")))), window + 1)))
+    # Absolute deviations spelled out element by element (no lambda), so the
+    # expression stays inside whole-stage code generation.
+    dev = F.array(*[F.abs(F.get("_arr", i) - F.col("median")) for i in range(2 * window + 1)])
+    b = b.withColumn("_mad", F.when(interior, F.element_at(F.sort_array(dev), window + 1)))
     b = b.withColumn("threshold", F.lit(n_sigmas * MAD_SCALE) * F.col("_mad"))
     b = b.withColumn("flag", F.coalesce(
         interior & (F.col("_mad") > 0) & (F.abs(F.col(value) - F.col("median")) > F.col("threshold")),

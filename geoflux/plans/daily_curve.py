@@ -19,11 +19,14 @@ SOURCE = "mixto"  # run source label of runs built from archive plus sensor hist
 class SrInputs:
     """The minute history and day statistics every SR build starts from (computed once)."""
 
-    def __init__(self, tables, min_points: int = 1200):
+    def __init__(self, tables, min_points: int = 1200, store: Store | None = None):
         self.tables = tables
         self.baseline = station_baseline(tables.baseline_files)
         self.minutes = splice_minute(tables.minute_archive, tables.vector_samples, tables.stations,
                                      self.baseline, dense=False)
+        if store is not None:
+            # Read several times (day statistics, anchors): compute once, cut the lineage.
+            self.minutes = store.materialize(self.minutes, "sr_minutes")
         self.daily = daily_activity(self.minutes, min_points)
 
 

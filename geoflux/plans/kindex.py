@@ -14,7 +14,7 @@ from geoflux.sources.observatory_files import station_baseline
 def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
               inputs: SrInputs | None = None, use_hampel: bool = True) -> DataFrame:
     """K rows with status for ``closes`` (``station, close``), building missing SR runs first."""
-    inputs = inputs or SrInputs(tables)
+    inputs = inputs or SrInputs(tables, store=store)
     sr_daily_build(store, inputs, closes, force=force_sr)
     close_runs = run_for_day(closes, stored_runs(store))
     baseline = inputs.baseline
@@ -36,10 +36,7 @@ def k_index_recompute_one(store: Store, tables, close="2026-01-01 03:00:00", rec
 
 def materialize(store: Store, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the store and read it back: cuts lineage and fixes one result."""
-    import uuid
-    path = f"{store.root}/_results/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return store.spark.read.parquet(path)
+    return store.materialize(df, name)
 
 
 def k_index_backfill(store: Store, tables, start="2026-01-01 00:00:00", end="2026-01-02 12:00:00",

@@ -104,6 +104,12 @@ class Store:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(name))
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` below the store and read it back: one computation, lineage cut."""
+        path = f"{self.root}/_results/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").partitionBy(*PARTITIONS.get(name, [])).parquet(self.path(name))
 
