@@ -272,7 +272,7 @@ def _sr_days(t):
 
 def _sr(spark, root):
     t = _t(spark, root)
-    return PD.build_sr(PD.SrInputs(t), _sr_days(t))
+    return PD.build_sr(PD.SrInputs(t, store=new_store(spark, "sr")), _sr_days(t))
 
 
 def sr_lookback(spark, root):
@@ -324,7 +324,7 @@ def sr_daily_build(spark, root, force=False):
     t = _t(spark, root)
     store = new_store(spark, "sr")
     closes = K.pending_closes(t.stations, None, BACKFILL_START, BACKFILL_END)
-    out = PD.sr_daily_build(store, PD.SrInputs(t), closes, force)
+    out = PD.sr_daily_build(store, PD.SrInputs(t, store=store), closes, force)
     return out.select("run_id", "station", "day", "run_time", "sr_start", "sr_end", "quiet_days_used",
                       "sr_months_used", "source", "minute_of_day", "sr_h")
 
@@ -333,7 +333,7 @@ def _store_with_runs(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "sr")
     closes = K.pending_closes(t.stations, None, BACKFILL_START, BACKFILL_END)
-    PD.sr_daily_build(store, PD.SrInputs(t), closes)
+    PD.sr_daily_build(store, PD.SrInputs(t, store=store), closes)
     return t, store, closes
 
 
