@@ -47,7 +47,44 @@ FROM stations s,
                                     INTERVAL 3 HOUR)) AS close) c
 """
 
+ASOF_TOTAL_FIELD = """
+WITH r AS (
+  SELECT station, time, avg(f) AS f FROM scalar_samples
+  WHERE time IS NOT NULL AND f IS NOT NULL AND NOT isnan(f) AND abs(f) < 99999
+  GROUP BY 1, 2
+), v AS (
+  SELECT station, time, CASE WHEN x IS NOT NULL AND NOT isnan(x) AND abs(x) < 99999 THEN x END AS x
+  FROM vector_samples WHERE time IS NOT NULL
+)
+SELECT v.station, v.time, v.x, r.f, r.time AS f_time
+FROM v ASOF LEFT JOIN r ON v.station = r.station AND v.time >= r.time
+"""
+
+DST_PAGES_PARSE = r"""
+WITH lines AS (
+  SELECT fetch_id, year, month,
+         trim(regexp_replace(unnest(string_split_regex(regexp_replace(html, '<[^>]*>', ' ', 'g'), '\r?\n')),
+                             '^\s+|\s+$', '', 'g')) AS line
+  FROM dst_pages
+), days AS (
+  SELECT fetch_id, year, month, CAST(regexp_extract(line, '^(\d{1,2})', 1) AS INTEGER) AS d,
+         regexp_extract_all(line, '-?\d+') AS ints
+  FROM lines WHERE regexp_matches(line, '^\d{1,2}\s+(-?\d+\s+){4}')
+), vals AS (
+  SELECT fetch_id, year, month, d, unnest(range(0, least(len(ints) - 1, 24))) AS hour, ints
+  FROM days WHERE d BETWEEN 1 AND 31 AND TRY_CAST(ints[1] AS INTEGER) = d
+), typed AS (
+  SELECT fetch_id, year, month, d, hour, TRY_CAST(ints[hour + 2] AS INTEGER) AS dst FROM vals
+)
+SELECT fetch_id, year, month, make_timestamp(year, month, d, hour, 0, 0) AS time, dst
+FROM typed
+WHERE dst IS NOT NULL AND abs(dst) < 9000
+  AND d <= day(last_day(make_date(year, month, 1)))
+"""
+
 QUERIES = {
+    "asof_total_field": ASOF_TOTAL_FIELD,
+    "dst_pages_parse": DST_PAGES_PARSE,
     "daily_coverage": DAILY_COVERAGE,
     "dedupe_mean": DEDUPE_MEAN,
     "scan_time_range": SCAN_TIME_RANGE,

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from geoflux import jobs
 from geoflux import reference_sql as R
 
-TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations"]
+TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations", "dst_pages"]
 
 
 def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        if os.path.exists(f"{root}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
@@ -37,6 +38,8 @@ def _rows(rows):
 @pytest.mark.parametrize("name", sorted(R.QUERIES))
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
+    if name == "dst_pages_parse" and not os.path.exists(f"{root}/dst_pages.parquet"):
+        pytest.skip("no saved Dst pages in this folder")
     df = getattr(jobs, name)(spark, root)
     got = _rows(df.collect())
     con = _duck(root)
