@@ -43,9 +43,19 @@ def _assign_closes(df: DataFrame, t: str, closes: DataFrame) -> DataFrame:
 
 
 def window_minutes(closes: DataFrame, vector: DataFrame, archive: DataFrame, stations: DataFrame,
-                   baseline: DataFrame, min_samples: int = 20, use_hampel: bool = True) -> DataFrame:
-    """Spliced minute H of every close's window: ``station, close, minute, h`` on a dense grid."""
+                   baseline: DataFrame, min_samples: int = 20, use_hampel: bool = True,
+                   first_close=None, last_close=None) -> DataFrame:
+    """Spliced minute H of every close's window: ``station, close, minute, h`` on a dense grid.
+
+    ``first_close``/``last_close`` (when known) bound the sample scans so the
+    time filter reaches the Parquet reader.
+    """
     cut = stations.select("station", "cutover")
+    if first_close is not None and last_close is not None:
+        lo = F.lit(first_close).cast("timestamp") - F.expr(f"INTERVAL {WINDOW_MINUTES - 1} MINUTES")
+        hi = F.lit(last_close).cast("timestamp") + F.expr("INTERVAL 1 MINUTE")
+        vector = vector.where((F.col("time") >= lo) & (F.col("time") < hi))
+        archive = archive.where((F.col("time") >= lo) & (F.col("time") < hi))
     v = (vector.where(F.col("time").isNotNull())
          .select("station", "time", "received_at", valid("x").alias("x")).where(F.col("x").isNotNull())
          .join(cut, "station", "left").where(F.col("cutover").isNull() | (F.col("time") >= F.col("cutover")))

@@ -12,14 +12,15 @@ from geoflux.sources.observatory_files import station_baseline
 
 
 def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
-              inputs: SrInputs | None = None, use_hampel: bool = True) -> DataFrame:
+              inputs: SrInputs | None = None, use_hampel: bool = True, close_range=None) -> DataFrame:
     """K rows with status for ``closes`` (``station, close``), building missing SR runs first."""
     inputs = inputs or SrInputs(tables, store=store)
     sr_daily_build(store, inputs, closes, force=force_sr)
     close_runs = run_for_day(closes, stored_runs(store))
     baseline = inputs.baseline
+    first, last = close_range if close_range else (None, None)
     windows = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations,
-                               baseline, use_hampel=use_hampel)
+                               baseline, use_hampel=use_hampel, first_close=first, last_close=last)
     resid = K.sr_residual(windows, close_runs, store.read("sr_curve").drop("station"))
     kr = K.k_range(closes, resid, close_runs)
     ks = K.k_scale(kr, tables.stations)
@@ -29,11 +30,19 @@ def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
 def k_index_recompute_one(store: Store, tables, close="2026-01-01 03:00:00", recalculate: bool = False) -> DataFrame:
     """K for one close at every station; ok rows are upserted into the K table."""
     closes = K.pending_closes(tables.stations, None, close, close)
-    rows = materialize(store, compute_k(store, tables, closes, force_sr=recalculate), "k_one")
+    rows = materialize(store, compute_k(store, tables, closes, force_sr=recalculate,
+                                        close_range=(_hour(close), _hour(close))), "k_one")
     upsert_k_rows(store, rows.where(F.col("status") == "ok"))
     return rows
 
 
+def _hour(value):
+    """A close parameter floored to the hour, as a Python datetime."""
+    import datetime as dt
+    t = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
 def materialize(store: Store, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the store and read it back: cuts lineage and fixes one result."""
     return store.materialize(df, name)
@@ -49,7 +58,8 @@ def k_index_backfill(store: Store, tables, start="2026-01-01 00:00:00", end="202
     all_closes = K.pending_closes(tables.stations, None, start, end)
     closes = K.pending_closes(tables.stations, store.read("k_index"), start, end, recalculate=recalculate)
     closes = materialize(store, closes, "closes")
-    rows = materialize(store, compute_k(store, tables, closes, force_sr=recalculate), "k_rows")
+    rows = materialize(store, compute_k(store, tables, closes, force_sr=recalculate,
+                                        close_range=(_hour(start), _hour(end))), "k_rows")
     upsert_k_rows(store, rows.where(F.col("status") == "ok"))
     status = all_closes.join(rows.select("station", F.col("time_calc").alias("close"), "status"),
                              ["station", "close"], "left")
