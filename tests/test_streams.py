@@ -48,3 +48,32 @@ def test_minute_residual_stream_restart(spark, data_dir, tmp_path):
     want = {(r.station, r.minute): r.e_avg for r in jobs.minute_residual_backfill(spark, root).collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
+
+
+def test_k_hourly_stream_matches_batch_over_due_closes(spark, data_dir, tmp_path):
+    from geoflux.operators import kindex as K
+    from geoflux.plans.kindex import compute_k
+    root = os.path.join(data_dir, "sf0.01")
+    staged = _split_arrivals(spark, root, str(tmp_path / "staged"), parts=2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t = Tables(spark, root)
+    store = jobs.new_store(spark, "kstream-test")
+    for i, p in enumerate(staged):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), landing / f"p{i}-{f}")
+        live.k_index_hourly_stream(spark, str(landing), t, store, max_files_per_trigger=1)  # restart each time
+    got = {(r.station, r.time_calc): (r.k_est, r.n_valid_h, round(r.range_h, 9))
+           for r in store.read("k_index").collect()}
+    # Due closes over all rows: whole hours with a sample in their window, closed by a later sample.
+    v = t.vector_samples.where(F.col("time").isNotNull())
+    mx = v.groupBy("station").agg(F.max("time").alias("mx"))
+    hours = v.select("station", F.explode(F.sequence(
+        F.date_trunc("hour", F.date_trunc("minute", "time") + F.expr("INTERVAL 59 MINUTES")),
+        F.date_trunc("hour", F.date_trunc("minute", "time") + F.expr("INTERVAL 179 MINUTES")),
+        F.expr("INTERVAL 1 HOUR"))).alias("close")).distinct()
+    due = hours.join(mx, "station").where(F.col("close") + F.expr("INTERVAL 1 MINUTE") <= F.col("mx")).select("station", "close")
+    batch = compute_k(jobs.new_store(spark, "kbatch-test"), t, due).where(F.col("status") == "ok")
+    want = {(r.station, r.time_calc): (r.k_est, r.n_valid_h, round(r.range_h, 9)) for r in batch.collect()}
+    assert got == want and len(want) > 0
