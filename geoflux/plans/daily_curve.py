@@ -89,6 +89,10 @@ def sr_daily_build(store: Store, inputs: SrInputs, closes: DataFrame, force: boo
     if not force:
         days = days.where(F.col("_rev").isNull())
     days = days.withColumn("revision", F.coalesce(F.col("_rev") + 1, F.lit(0)))
+    days = store.materialize(days, "sr_days")
+    if days.limit(1).count() == 0:
+        # Every day already has its run: skip the history scan entirely.
+        return store.read("sr_run").limit(0).join(store.read("sr_curve").drop("station").limit(0), "run_id")
     stages = build_sr(inputs, days.select("station", "day"))
     b = stages["build"].where(F.col("status") == "ok")
     runs = days.join(b, ["station", "day"]).select(

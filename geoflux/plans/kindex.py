@@ -100,5 +100,4 @@ def window_coverage(tables, as_of="2026-01-02 12:00:00") -> DataFrame:
     closes = K.pending_closes(tables.stations, None, as_of, as_of)
     baseline = station_baseline(tables.baseline_files)
     w = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations, baseline)
-    close = closes.select("close").limit(1)
     return K.window_coverage(w, tables.stations, F.date_trunc("hour", F.lit(as_of).cast("timestamp")))

@@ -136,11 +136,12 @@ class Store:
 
 def upsert_k_rows(store: Store, rows: DataFrame) -> None:
     """Merge K rows on (station, time_calc): written columns replaced, first ``created_at`` kept."""
-    new = rows.select("station", "time_calc", *K_WRITTEN).withColumn("day", F.to_date("time_calc"))
+    new = (rows.select("station", "time_calc", *K_WRITTEN).withColumn("day", F.to_date("time_calc"))
+           .withColumn("_new", F.lit(True)))
 
     def combine(old, upd):
         j = old.alias("o").join(upd.alias("n"), ["station", "time_calc", "day"], "full")
-        has_new = F.col("n.window_end").isNotNull() | F.col("n.window_start").isNotNull()
+        has_new = F.coalesce(F.col("n._new"), F.lit(False))
         cols = [F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in K_WRITTEN]
         created = F.coalesce(F.col("o.created_at"), F.current_timestamp()).alias("created_at")
         return j.select("station", "time_calc", *cols, created, "day")
@@ -150,14 +151,15 @@ def upsert_k_rows(store: Store, rows: DataFrame) -> None:
 
 def upsert_minute_residual(store: Store, minutes: DataFrame) -> None:
     """Insert new (station, minute) rows; on existing ones replace only ``e_avg``."""
-    new = minutes.select("station", "minute", "e_avg").withColumn("day", F.to_date("minute"))
+    new = (minutes.select("station", "minute", "e_avg").withColumn("day", F.to_date("minute"))
+           .withColumn("_new", F.lit(True)))
 
     def combine(old, upd):
         j = old.alias("o").join(upd.alias("n"), ["station", "minute", "day"], "full")
-        has_new = F.col("n.e_avg").isNotNull() | F.col("o.station").isNull()
+        has_new = F.coalesce(F.col("n._new"), F.lit(False))
         return j.select(
             "station", "minute",
-            F.when(F.col("n.station").isNotNull(), F.col("n.e_avg")).otherwise(F.col("o.e_avg")).alias("e_avg"),
+            F.when(has_new, F.col("n.e_avg")).otherwise(F.col("o.e_avg")).alias("e_avg"),
             *[F.col(f"o.{c}").alias(c) for c in ("sq", "sc", "dist", "dlat")], "day")
 
     store.merge("disturbance", new, ["station", "minute"], combine)
@@ -165,12 +167,13 @@ def upsert_minute_residual(store: Store, minutes: DataFrame) -> None:
 
 def update_decomposition_rows(store: Store, values: DataFrame, scope_filter=None) -> None:
     """Set sq, sc, dist, dlat on existing disturbance rows only (never inserts)."""
-    new = values.select("station", "minute", "sq", "sc", "dist", "dlat").withColumn("day", F.to_date("minute"))
+    new = (values.select("station", "minute", "sq", "sc", "dist", "dlat").withColumn("day", F.to_date("minute"))
+           .withColumn("_new", F.lit(True)))
 
     def combine(old, upd):
         o = old if scope_filter is None else scope_filter(old)
         j = old.alias("o").join(upd.alias("n"), ["station", "minute", "day"], "left")
-        in_scope = F.col("n.station").isNotNull()
+        in_scope = F.coalesce(F.col("n._new"), F.lit(False))
         if scope_filter is not None:
             keys = o.select("station", "minute", F.lit(True).alias("_in"))
             j = j.join(keys, ["station", "minute"], "left")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoflux.operators import kindex as K
 from geoflux.operators import spectral as SP
 from geoflux.operators.field import apply_baseline, linear_model_residual
 from geoflux.plans.daily_curve import SrInputs
@@ -208,8 +207,11 @@ def k_hourly_batch_fn(store: Store, tables):
         cand = touched.unionByName(newly).distinct().join(prog, "station").where(
             F.col("close") + F.expr("INTERVAL 1 MINUTE") <= F.col("max_t")).select("station", "close")
         cand = _freeze(store, cand, f"closes-{batch_id}")
+        span = cand.agg(F.min("close").alias("a"), F.max("close").alias("b")).collect()[0]
+        if span.a is None:
+            return
         st = _StreamTables(tables, samples)
-        rows = compute_k(store, st, cand, force_sr=False, inputs=SrInputs(st))
+        rows = compute_k(store, st, cand, force_sr=False, inputs=SrInputs(st), close_range=(span.a, span.b))
         upsert_k_rows(store, rows.where(F.col("status") == "ok"))
 
     return run
