@@ -99,5 +99,7 @@ def window_coverage(tables, as_of="2026-01-02 12:00:00") -> DataFrame:
     """Coverage of each station's current three-hour window ending at the floored hour of ``as_of``."""
     closes = K.pending_closes(tables.stations, None, as_of, as_of)
     baseline = station_baseline(tables.baseline_files)
-    w = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations, baseline)
+    c = _hour(as_of)
+    w = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations, baseline,
+                         first_close=c, last_close=c)
     return K.window_coverage(w, tables.stations, F.date_trunc("hour", F.lit(as_of).cast("timestamp")))

@@ -99,3 +99,35 @@ def test_daily_history_one_pass_equals_per_day_fits(spark, data_dir):
         assert a[k].quiet_total == b[k].quiet_total
         assert abs(a[k].a1 - b[k].a1) < 1e-9
         assert abs(a[k].a0 - b[k].a0) < 1e-6 and abs(a[k].a0_fit - b[k].a0_fit) < 1e-6
+
+
+def test_band_pass_matches_direct_sums(spark, data_dir):
+    from geoflux import jobs
+    from geoflux.operators import spectral as SP
+    from geoflux.plans import disturbance as PDist
+    root = os.path.join(data_dir, "sf0.1")
+    t = Tables(spark, root)
+    store = jobs.new_store(spark, "fft-test")
+    PDist.minute_residual_backfill(store, t)
+    series = SP.residual_series(PDist.disturbance_table(store))
+    dec = SP.band_decomposition(series).toPandas()
+    mask = SP.harmonic_mask(series).toPandas()
+    assert len(dec) >= 1440
+    for st, g in dec.groupby("station"):
+        g = g.sort_values("minute")
+        e = g["e"].to_numpy()
+        n = len(e)
+        i = np.arange(n)
+        bins = []
+        for j in range(1, (n + 1) // 2):
+            f = j / n
+            if any(abs(f - f0) < SP.BAND_WIDTH * f0 / 2 for _, f0 in SP.band_centres()):
+                bins.append(j)
+        assert sorted(mask[mask.station == st]["bin"]) == bins
+        sq = np.zeros(n)
+        for j in bins:
+            tt = 2 * np.pi * j * i / n
+            sq += np.sum(e * np.cos(tt)) * np.cos(tt) + np.sum(e * np.sin(tt)) * np.sin(tt)
+        sq *= 2.0 / n
+        assert np.allclose(g["sq"].to_numpy(), sq, atol=1e-8)
+        assert np.allclose(g["sc"].to_numpy(), e.mean(), atol=1e-8)
