@@ -131,3 +131,61 @@ def test_band_pass_matches_direct_sums(spark, data_dir):
         sq *= 2.0 / n
         assert np.allclose(g["sq"].to_numpy(), sq, atol=1e-8)
         assert np.allclose(g["sc"].to_numpy(), e.mean(), atol=1e-8)
+
+
+def _add_months(d, m):
+    import calendar
+    y, mo = d.year, d.month - m
+    while mo <= 0:
+        y, mo = y - 1, mo + 12
+    return dt.date(y, mo, min(d.day, calendar.monthrange(y, mo)[1]))
+
+
+def test_sr_lookback_and_anchors_match_pandas(spark, data_dir):
+    from geoflux.operators import curves as C
+    from geoflux.plans import daily_curve as PD
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
+    inp = PD.SrInputs(t)
+    closes = K.pending_closes(t.stations, None, "2026-01-01 00:00:00", "2026-01-02 12:00:00")
+    days = closes.select("station", F.to_date("close").alias("day")).distinct()
+    st = PD.build_sr(inp, days)
+    lb = {(r.station, r.day): r for r in st["lookback"].collect()}
+    an = {(r.station, r.day): r for r in st["anchors"].collect()}
+    mins = inp.minutes.where(F.col("h").isNotNull()).toPandas()
+    mins["day"] = mins.minute.dt.date
+    n_ok = 0
+    for (s, d), r in lb.items():
+        m = mins[mins.station == s]
+        daily = {}
+        for day, g in m.groupby("day"):
+            g = g.sort_values("minute")
+            if len(g) >= 1200:
+                daily[day] = float(np.mean(np.abs(np.diff(g.h.to_numpy()))))
+        chosen = None
+        for mm in range(1, 7):
+            lo, hi = _add_months(d, mm), d + dt.timedelta(days=1)
+            q = []
+            for month in sorted({(x.year, x.month) for x in daily if lo <= x < hi}):
+                c = sorted((round(v, 6), x) for x, v in daily.items() if lo <= x < hi and (x.year, x.month) == month)
+                q += [x for _, x in c[:5]]
+            if len(q) >= 3:
+                chosen = (mm, sorted(q))
+                break
+        if chosen is None:
+            assert r.status == "no_sr"
+            continue
+        assert (r.status, r.months_used, sorted(r.quiet_days)) == ("ok", chosen[0], chosen[1])
+        meds, hourly = [], {h: [] for h in range(24)}
+        for qd in chosen[1]:
+            g = m[m.day == qd]
+            med = float(np.median(g.h))
+            meds.append(med)
+            for h, gh in g.groupby(g.minute.dt.hour):
+                hourly[h].append(float(np.median(gh.h - med)))
+        raw = [float(np.median(v)) if v else None for h, v in sorted(hourly.items())]
+        a = an[(s, d)]
+        assert abs(a.level - float(np.median(meds))) < 1e-9
+        for x, y in zip(a.raw, raw):
+            assert (x is None and y is None) or abs(x - y) < 1e-9
+        n_ok += 1
+    assert n_ok > 0
