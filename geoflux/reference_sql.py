@@ -90,3 +90,46 @@ QUERIES = {
     "scan_time_range": SCAN_TIME_RANGE,
     "pending_closes": PENDING_CLOSES,
 }
+
+LATEST_N = """
+WITH v AS (
+  SELECT station, time, received_at,
+         CASE WHEN x IS NOT NULL AND NOT isnan(x) AND abs(x) < 99999 THEN x END AS x,
+         CASE WHEN y IS NOT NULL AND NOT isnan(y) AND abs(y) < 99999 THEN y END AS y,
+         CASE WHEN z IS NOT NULL AND NOT isnan(z) AND abs(z) < 99999 THEN z END AS z
+  FROM vector_samples WHERE time IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY time DESC, received_at DESC, x, y, z) AS rank FROM v
+)
+SELECT station, time, x, y, z, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 300
+"""
+
+FLATTEN_NEWS = r"""
+WITH b AS (
+  SELECT fetch_id, body FROM news_responses
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.articles') = 'ARRAY'
+), a AS (
+  SELECT fetch_id, body, unnest(range(CAST(json_array_length(body, '$.articles') AS BIGINT))) AS pos FROM b
+), e AS (
+  SELECT fetch_id, pos, json_extract(body, '$.articles[' || pos || ']') AS art FROM a
+), f AS (
+  SELECT fetch_id, CAST(pos AS INTEGER) AS pos,
+         regexp_replace(coalesce(json_extract_string(art, '$.title'), ''),
+                        '^[\s\pZ\x{85}\x{0B}]+|[\s\pZ\x{85}\x{0B}]+$', '', 'g') AS title,
+         regexp_replace(coalesce(json_extract_string(art, '$.description'), ''),
+                        '^[\s\pZ\x{85}\x{0B}]+|[\s\pZ\x{85}\x{0B}]+$', '', 'g') AS description,
+         regexp_replace(coalesce(json_extract_string(art, '$.url'), ''),
+                        '^[\s\pZ\x{85}\x{0B}]+|[\s\pZ\x{85}\x{0B}]+$', '', 'g') AS url,
+         json_extract_string(art, '$.publishedAt') AS date,
+         CASE WHEN json_type(json_extract(art, '$.source')) = 'OBJECT'
+                   AND list_contains(json_keys(json_extract(art, '$.source')), 'name')
+              THEN json_extract_string(art, '$.source.name') ELSE 'Fuente desconocida' END AS source
+  FROM e
+)
+SELECT fetch_id, pos, title, description,
+       CASE WHEN description = '' THEN 'Sin resumen disponible.' ELSE description END AS summary,
+       url, date, source
+FROM f WHERE title <> '' AND url <> ''
+"""
+
+QUERIES.update({"latest_n": LATEST_N, "flatten_news": FLATTEN_NEWS})
