@@ -133,3 +133,42 @@ FROM f WHERE title <> '' AND url <> ''
 """
 
 QUERIES.update({"latest_n": LATEST_N, "flatten_news": FLATTEN_NEWS})
+
+
+def _news_chain() -> str:
+    """CTEs ``flat, kept, dedup, tagged, top`` over the saved news responses."""
+    from geoflux.sources.feeds import BAD_KEYWORDS, BLOCKED_DOMAINS, GOOD_KEYWORDS, PREFERRED_DOMAINS, TAG_RULES
+
+    def any_of(expr, terms):
+        return "(" + " OR ".join(f"contains({expr}, '{t}')" for t in terms) + ")"
+
+    c = "lower(title || ' ' || description)"
+    u = "lower(url)"
+    tag = "CASE " + " ".join(f"WHEN {any_of(c, terms)} THEN '{name}'" for name, terms in TAG_RULES) + \
+        " ELSE 'Clima espacial' END"
+    return f"""
+WITH flat AS ({FLATTEN_NEWS}),
+kept AS (
+  SELECT * FROM flat
+  WHERE NOT {any_of(u, BLOCKED_DOMAINS)} AND NOT {any_of(c, BAD_KEYWORDS)} AND {any_of(c, GOOD_KEYWORDS)}
+), dedup AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id, url ORDER BY pos) AS _r FROM kept) WHERE _r = 1
+), tagged AS (
+  SELECT *, {tag} AS tag, CASE WHEN {any_of(u, PREFERRED_DOMAINS)} THEN 0 ELSE 1 END AS priority FROM dedup
+), top AS (
+  SELECT * EXCLUDE (_r), CAST(_r AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY priority, coalesce(date, ''), pos) AS _r
+    FROM tagged) WHERE _r <= 2
+)
+"""
+
+
+NEWS_FILTER = _news_chain() + "SELECT fetch_id, pos, title, description, summary, url, date, source FROM kept"
+NEWS_DEDUP = _news_chain() + "SELECT fetch_id, pos, title, description, summary, url, date, source FROM dedup"
+NEWS_TAG = _news_chain() + "SELECT fetch_id, pos, tag, priority, title, url, date FROM tagged"
+NEWS_TOP = _news_chain() + "SELECT fetch_id, rank, pos, tag, priority, url, date FROM top"
+NEWS_DIGEST = _news_chain() + "SELECT fetch_id, rank, tag, title, summary, date, url, source FROM top"
+
+QUERIES.update({"news_filter": NEWS_FILTER, "news_dedup": NEWS_DEDUP, "news_tag": NEWS_TAG,
+                "news_top": NEWS_TOP, "news_digest": NEWS_DIGEST})
