@@ -172,3 +172,42 @@ NEWS_DIGEST = _news_chain() + "SELECT fetch_id, rank, tag, title, summary, date,
 
 QUERIES.update({"news_filter": NEWS_FILTER, "news_dedup": NEWS_DEDUP, "news_tag": NEWS_TAG,
                 "news_top": NEWS_TOP, "news_digest": NEWS_DIGEST})
+
+
+def _first_alias(keys) -> str:
+    return "coalesce(" + ", ".join(f"nullif(json_extract_string(pr, '$.{k}'), '')" for k in keys) + ")"
+
+
+def _aurora() -> str:
+    from geoflux.sources.feeds import IMAGE_KEYS, MAX_REPORTS, MAX_TEXT, PLACE_KEYS, TEXT_KEYS, TIME_KEYS
+    return f"""
+WITH b AS (
+  SELECT fetch_id,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.features')
+              WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json(body) END AS feats
+  FROM aurora_responses
+), f AS (
+  SELECT fetch_id, feats, unnest(range(least(CAST(json_array_length(feats) AS BIGINT), {MAX_REPORTS}))) AS pos
+  FROM b WHERE json_type(feats) = 'ARRAY'
+), g AS (
+  SELECT fetch_id, pos, json_extract(feats, '$[' || pos || ']') AS ft FROM f
+), p AS (
+  SELECT fetch_id, pos,
+         CASE WHEN json_type(ft) = 'OBJECT' THEN json_extract(ft, '$.properties') END AS pr,
+         CASE WHEN json_type(ft) = 'OBJECT' THEN json_extract(ft, '$.geometry.coordinates') END AS co
+  FROM g
+)
+SELECT fetch_id, CAST(pos AS INTEGER) AS pos,
+       substr(coalesce({_first_alias(TEXT_KEYS)}, ''), 1, {MAX_TEXT}) AS text,
+       coalesce({_first_alias(PLACE_KEYS)}, 'Ubicación desconocida') AS location,
+       CASE WHEN json_array_length(co) >= 2 THEN CAST(json_extract(co, '$[1]') AS DOUBLE) END AS lat,
+       CASE WHEN json_array_length(co) >= 1 THEN CAST(json_extract(co, '$[0]') AS DOUBLE) END AS lon,
+       {_first_alias(TIME_KEYS)} AS created_at,
+       {_first_alias(IMAGE_KEYS)} AS image_url,
+       'Aurorasaurus' AS source
+FROM p
+"""
+
+
+AURORA_REPORTS = _aurora()
+QUERIES.update({"aurora_reports": AURORA_REPORTS})
