@@ -211,3 +211,43 @@ FROM p
 
 AURORA_REPORTS = _aurora()
 QUERIES.update({"aurora_reports": AURORA_REPORTS})
+
+BASELINE_LOAD = r"""
+WITH l AS (
+  SELECT path, regexp_extract(path, '(?:^|/)blv/([^/]+)/', 1) AS station,
+         TRY_CAST(regexp_extract(path, '(\d{4})\.[bB][lL][vV]$', 1) AS INTEGER) AS year,
+         unnest(string_split(content, chr(10))) AS raw,
+         generate_subscripts(string_split(content, chr(10)), 1) AS line_no
+  FROM baseline_files
+), t AS (
+  SELECT path, station, year, line_no,
+         regexp_replace(raw, '^[\s\x{A0}\x{FEFF}]+|[\s\x{A0}\x{FEFF}]+$', '', 'g') AS line FROM l
+), stop AS (
+  SELECT path, min(line_no) AS stop_no FROM t WHERE starts_with(line, 'Comments') GROUP BY 1
+), f AS (
+  SELECT t.*, regexp_split_to_array(line, '[\s\x{A0}\x{FEFF}]+') AS f
+  FROM t LEFT JOIN stop USING (path)
+  WHERE (stop_no IS NULL OR line_no < stop_no) AND line <> '' AND NOT starts_with(line, '*')
+), k AS (
+  SELECT * FROM f
+  WHERE len(f) >= 5 AND regexp_full_match(f[1], '[+-]?\d+')
+    AND regexp_full_match(f[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    AND regexp_full_match(f[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    AND regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    AND regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+)
+SELECT path, nullif(station, '') AS station, year, CAST(line_no AS INTEGER) AS line_no,
+       TRY_CAST(f[1] AS INTEGER) AS doy,
+       CASE WHEN floor(abs(TRY_CAST(f[2] AS DOUBLE))) <> 99999 THEN TRY_CAST(f[2] AS DOUBLE) END AS h,
+       CASE WHEN floor(abs(TRY_CAST(f[3] AS DOUBLE))) <> 99999 THEN TRY_CAST(f[3] AS DOUBLE) END AS d,
+       CASE WHEN floor(abs(TRY_CAST(f[4] AS DOUBLE))) <> 99999 THEN TRY_CAST(f[4] AS DOUBLE) END AS z,
+       CASE WHEN floor(abs(TRY_CAST(f[5] AS DOUBLE))) <> 99999 THEN TRY_CAST(f[5] AS DOUBLE) END AS f
+FROM k
+"""
+
+BASELINE_MEAN = "WITH rows AS (" + BASELINE_LOAD + """)
+SELECT station, year, avg(h) AS h0, avg(d) AS d0_min, avg(z) AS z0, avg(f) AS f0, count(*) AS n_rows
+FROM rows WHERE doy BETWEEN 310 AND 342 GROUP BY 1, 2
+"""
+
+QUERIES.update({"baseline_load": BASELINE_LOAD, "baseline_mean": BASELINE_MEAN})
