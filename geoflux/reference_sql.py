@@ -251,3 +251,79 @@ FROM rows WHERE doy BETWEEN 310 AND 342 GROUP BY 1, 2
 """
 
 QUERIES.update({"baseline_load": BASELINE_LOAD, "baseline_mean": BASELINE_MEAN})
+
+_STATION_BASELINE = "sb AS (SELECT station, arg_max(h0, year) AS h0, arg_max(d0_min, year) AS d0_min, " \
+    "arg_max(z0, year) AS z0 FROM (" + BASELINE_MEAN + ") GROUP BY station)"
+
+_CLEAN_VECTOR = """cv AS (
+  SELECT station, time, received_at,
+         CASE WHEN x IS NOT NULL AND NOT isnan(x) AND abs(x) < 99999 THEN x END AS x,
+         CASE WHEN y IS NOT NULL AND NOT isnan(y) AND abs(y) < 99999 THEN y END AS y,
+         CASE WHEN z IS NOT NULL AND NOT isnan(z) AND abs(z) < 99999 THEN z END AS z
+  FROM vector_samples WHERE time IS NOT NULL)"""
+
+APPLY_BASELINE = f"""WITH {_STATION_BASELINE}, {_CLEAN_VECTOR}
+SELECT cv.station, cv.time, sb.h0 + cv.x AS h, sb.d0_min + cv.y AS d_min, sb.z0 + cv.z AS z_abs
+FROM cv LEFT JOIN sb USING (station)
+"""
+
+DERIVE_COMPONENTS = f"""WITH ab AS ({APPLY_BASELINE})
+SELECT station, time, h, d_min / 60 AS d_deg, z_abs,
+       h * cos(radians(d_min / 60)) AS x_north, h * sin(radians(d_min / 60)) AS y_east,
+       CASE WHEN h IS NULL OR z_abs IS NULL THEN NULL WHEN h = 0 THEN 0.0 ELSE degrees(atan2(z_abs, h)) END AS incl_deg
+FROM ab
+"""
+
+SCAN_MINUTE_ARCHIVE = f"""WITH {_STATION_BASELINE}
+SELECT a.station, date_trunc('minute', a.time) AS minute,
+       avg(coalesce(CASE WHEN h IS NOT NULL AND NOT isnan(h) AND abs(h) < 99999 THEN h END,
+                    sb.h0 + CASE WHEN x IS NOT NULL AND NOT isnan(x) AND abs(x) < 99999 THEN x END)) AS h,
+       count(*) AS n_rows
+FROM minute_archive a LEFT JOIN sb USING (station)
+WHERE a.time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MODEL_JSON_LOAD = r"""
+SELECT path,
+       coalesce(json_extract_string(content, '$.station'),
+                nullif(regexp_extract(path, '(?:^|/)models/([^/]+)/', 1), '')) AS station,
+       TRY_CAST(json_extract_string(content, '$.fecha_modelo') AS DATE) AS model_date,
+       TRY_CAST(json_extract_string(content, '$.ventana_start') AS DATE) AS window_start,
+       TRY_CAST(json_extract_string(content, '$.ventana_end') AS DATE) AS window_end,
+       TRY_CAST(json_extract(content, '$.quiet_days_por_mes') AS INTEGER) AS quiet_per_month,
+       TRY_CAST(json_extract(content, '$.quiet_days_total') AS INTEGER) AS quiet_total,
+       CASE WHEN json_type(content, '$.quiet_days') = 'ARRAY' THEN
+            list_transform(json_extract_string(content, '$.quiet_days[*]'), lambda d: TRY_CAST(d AS DATE)) END AS quiet_days,
+       TRY_CAST(json_extract(content, '$.coef.a0') AS DOUBLE) AS a0,
+       TRY_CAST(json_extract(content, '$.coef.a1') AS DOUBLE) AS a1,
+       json_extract_string(content, '$.source') AS source,
+       CAST(coalesce(CASE WHEN json_type(content, '$.daily_mean_H') = 'ARRAY'
+                          THEN json_array_length(content, '$.daily_mean_H') END, 0) AS INTEGER) AS n_daily
+FROM model_files
+WHERE json_valid(content) AND json_type(content) = 'OBJECT'
+"""
+
+LATEST_MODEL = f"""WITH m AS ({MODEL_JSON_LOAD})
+SELECT station, arg_max(model_date, (model_date, path)) AS model_date, arg_max(path, (model_date, path)) AS path,
+       arg_max(a0, (model_date, path)) AS a0, arg_max(a1, (model_date, path)) AS a1,
+       arg_max(a0 IS NOT NULL AND a1 IS NOT NULL, (model_date, path)) AS usable
+FROM m WHERE model_date IS NOT NULL AND station IS NOT NULL GROUP BY station
+"""
+
+LINEAR_MODEL_RESIDUAL = f"""WITH ab AS ({APPLY_BASELINE}), lm AS ({LATEST_MODEL})
+SELECT ab.station, ab.time, ab.h, CAST(hour(ab.time) * 60 + minute(ab.time) AS INTEGER) AS m,
+       CASE WHEN lm.usable THEN lm.a0 + lm.a1 * (hour(ab.time) * 60 + minute(ab.time)) END AS i_model,
+       ab.h - CASE WHEN lm.usable THEN lm.a0 + lm.a1 * (hour(ab.time) * 60 + minute(ab.time)) END AS e
+FROM ab LEFT JOIN lm USING (station)
+"""
+
+MINUTE_RESIDUAL = f"""WITH r AS ({LINEAR_MODEL_RESIDUAL})
+SELECT station, date_trunc('minute', time) AS minute, avg(e) AS e_avg, count(*) AS n
+FROM r WHERE e IS NOT NULL GROUP BY 1, 2
+"""
+
+QUERIES.update({"apply_baseline": APPLY_BASELINE, "derive_components": DERIVE_COMPONENTS,
+                "scan_minute_archive": SCAN_MINUTE_ARCHIVE, "model_json_load": MODEL_JSON_LOAD,
+                "latest_model": LATEST_MODEL, "linear_model_residual": LINEAR_MODEL_RESIDUAL,
+                "minute_residual": MINUTE_RESIDUAL})

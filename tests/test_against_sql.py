@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoflux import jobs
 from geoflux import reference_sql as R
 
-TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations", "dst_pages", "news_responses", "aurora_responses", "baseline_files"]
+TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations", "dst_pages", "news_responses", "aurora_responses", "baseline_files", "model_files"]
 
 
 def _duck(root):
