@@ -327,3 +327,61 @@ QUERIES.update({"apply_baseline": APPLY_BASELINE, "derive_components": DERIVE_CO
                 "scan_minute_archive": SCAN_MINUTE_ARCHIVE, "model_json_load": MODEL_JSON_LOAD,
                 "latest_model": LATEST_MODEL, "linear_model_residual": LINEAR_MODEL_RESIDUAL,
                 "minute_residual": MINUTE_RESIDUAL})
+
+
+def _archive_minutes(where: str) -> str:
+    return f"""SELECT a.station, date_trunc('minute', a.time) AS minute,
+       avg(coalesce(CASE WHEN a.h IS NOT NULL AND NOT isnan(a.h) AND abs(a.h) < 99999 THEN a.h END,
+                    sb.h0 + CASE WHEN a.x IS NOT NULL AND NOT isnan(a.x) AND abs(a.x) < 99999 THEN a.x END)) AS h
+FROM minute_archive a LEFT JOIN sb USING (station) LEFT JOIN stations s USING (station)
+WHERE a.time IS NOT NULL AND {where}
+GROUP BY 1, 2"""
+
+
+def _seconds(minutes_cte: str) -> str:
+    return f"""am AS ({minutes_cte}),
+bd AS (SELECT station, min(minute) AS lo, max(minute) AS hi FROM am GROUP BY 1),
+gr AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute, hi FROM bd),
+dn AS (SELECT gr.station, gr.minute, gr.hi, am.h FROM gr LEFT JOIN am USING (station, minute)),
+secs AS (SELECT station, unnest(CASE WHEN minute = hi THEN [minute]
+                                     ELSE generate_series(minute, minute + INTERVAL 59 SECOND, INTERVAL 1 SECOND) END) AS time,
+                h FROM dn)"""
+
+
+UPSAMPLE_SECONDS = f"WITH {_STATION_BASELINE}, {_seconds(_archive_minutes('TRUE'))} SELECT station, time, h FROM secs"
+
+
+def _splice_second(lo: str | None = None, hi: str | None = None) -> str:
+    rng = ""
+    if lo:
+        rng = f" AND a.time >= TIMESTAMP '{lo}' AND a.time <= TIMESTAMP '{hi}'"
+    vr = f" AND v.time >= TIMESTAMP '{lo}' AND v.time <= TIMESTAMP '{hi}'" if lo else ""
+    arch = _archive_minutes("s.cutover IS NOT NULL AND a.time <= s.cutover - INTERVAL 1 SECOND" + rng)
+    return f"""WITH {_STATION_BASELINE}, {_seconds(arch)},
+sens AS (
+  SELECT v.station, v.time,
+         sb.h0 + avg(CASE WHEN v.x IS NOT NULL AND NOT isnan(v.x) AND abs(v.x) < 99999 THEN v.x END) AS h
+  FROM vector_samples v LEFT JOIN stations s USING (station) LEFT JOIN sb USING (station)
+  WHERE v.time IS NOT NULL AND (s.cutover IS NULL OR v.time >= s.cutover){vr}
+  GROUP BY v.station, v.time, sb.h0
+), ss AS (
+  SELECT station, time, h, 'archive' AS source FROM secs ANTI JOIN sens USING (station, time)
+  UNION ALL SELECT station, time, h, 'sensor' AS source FROM sens
+)"""
+
+
+SPLICE_SECOND = _splice_second() + " SELECT station, time, h, source FROM ss"
+
+DAILY_MEAN = _splice_second() + """
+SELECT station, CAST(time AS DATE) AS day, avg(h) AS h_mean, count(h) AS n
+FROM ss WHERE h IS NOT NULL GROUP BY 1, 2
+"""
+
+LAST_COMPLETE_DAY = _splice_second("2025-12-18 00:00:00", "2026-01-01 23:59:59") + """,
+per_day AS (SELECT station, CAST(time AS DATE) AS day, count(h) AS n_points FROM ss GROUP BY 1, 2)
+SELECT station, max(day) AS day, arg_max(n_points, day) AS n_points
+FROM per_day WHERE n_points >= 1200 GROUP BY station
+"""
+
+QUERIES.update({"upsample_seconds": UPSAMPLE_SECONDS, "splice_second": SPLICE_SECOND,
+                "daily_mean": DAILY_MEAN, "last_complete_day": LAST_COMPLETE_DAY})
