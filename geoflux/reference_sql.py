@@ -385,3 +385,35 @@ FROM per_day WHERE n_points >= 1200 GROUP BY station
 
 QUERIES.update({"upsample_seconds": UPSAMPLE_SECONDS, "splice_second": SPLICE_SECOND,
                 "daily_mean": DAILY_MEAN, "last_complete_day": LAST_COMPLETE_DAY})
+
+_HAMPEL = """h AS (
+  WITH v AS (
+    SELECT station, time, received_at, x FROM vector_samples
+    WHERE time IS NOT NULL AND x IS NOT NULL AND NOT isnan(x) AND abs(x) < 99999
+  ), n AS (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY time, received_at, x) AS pos,
+           count(*) OVER (PARTITION BY station) AS n_total FROM v
+  ), f AS (
+    SELECT *, list(x) OVER (PARTITION BY station ORDER BY pos ROWS BETWEEN 9 PRECEDING AND 9 FOLLOWING) AS arr FROM n
+  ), m AS (
+    SELECT *, CASE WHEN pos > 9 AND pos <= n_total - 9 THEN list_median(arr) END AS median FROM f
+  ), d AS (
+    SELECT *, CASE WHEN median IS NOT NULL THEN list_median(list_transform(arr, lambda a: abs(a - median))) END AS mad
+    FROM m
+  ), g AS (
+    SELECT *, 6 * 1.4826 * mad AS threshold,
+           coalesce(mad > 0 AND abs(x - median) > 6 * 1.4826 * mad, false) AS flag FROM d
+  )
+  SELECT *, flag AND NOT coalesce(lag(flag) OVER w, false) AND NOT coalesce(lead(flag) OVER w, false) AS isolated
+  FROM g WINDOW w AS (PARTITION BY station ORDER BY pos)
+)"""
+
+HAMPEL_FLAGS = f"WITH {_HAMPEL} SELECT station, pos, time, x, median, threshold, flag FROM h"
+ISOLATED_SPIKES = f"WITH {_HAMPEL} SELECT station, pos, time, flag, isolated FROM h"
+DESPIKE = f"""WITH {_HAMPEL}
+SELECT station, pos, time, x, CASE WHEN isolated THEN median ELSE x END AS x_clean, isolated AS replaced,
+       count(*) FILTER (WHERE isolated) OVER (PARTITION BY station) AS n_replaced
+FROM h
+"""
+
+QUERIES.update({"hampel_flags": HAMPEL_FLAGS, "isolated_spikes": ISOLATED_SPIKES, "despike": DESPIKE})
