@@ -417,3 +417,63 @@ FROM h
 """
 
 QUERIES.update({"hampel_flags": HAMPEL_FLAGS, "isolated_spikes": ISOLATED_SPIKES, "despike": DESPIKE})
+
+
+def _splice_minute_ctes() -> str:
+    """CTEs ending in ``spl(station, minute, h, source)``: the sparse spliced minute series."""
+    hampel = _HAMPEL.replace(
+        "FROM vector_samples\n    WHERE time IS NOT NULL",
+        "FROM vector_samples LEFT JOIN (SELECT station, cutover FROM stations) USING (station)\n"
+        "    WHERE (cutover IS NULL OR time >= cutover) AND time IS NOT NULL")
+    return f"""{_STATION_BASELINE}, {hampel},
+sm AS (
+  SELECT h.station, date_trunc('minute', h.time) AS minute,
+         CASE WHEN count(*) >= 20 THEN sb.h0 + avg(CASE WHEN isolated THEN median ELSE x END) END AS h
+  FROM h LEFT JOIN sb USING (station) GROUP BY h.station, date_trunc('minute', h.time), sb.h0
+), arch AS ({_archive_minutes("s.cutover IS NOT NULL AND a.time < s.cutover")}),
+spl0 AS (
+  SELECT coalesce(sm.station, arch.station) AS station, coalesce(sm.minute, arch.minute) AS minute,
+         CASE WHEN sm.station IS NOT NULL THEN sm.h ELSE arch.h END AS h,
+         CASE WHEN sm.station IS NOT NULL THEN 'sensor' ELSE 'archive' END AS src
+  FROM sm FULL OUTER JOIN arch ON sm.station = arch.station AND sm.minute = arch.minute
+), spl AS (SELECT station, minute, h, CASE WHEN h IS NOT NULL THEN src END AS source FROM spl0)"""
+
+
+SPLICE_MINUTE = f"""WITH {_splice_minute_ctes()},
+bd AS (SELECT station, min(minute) AS lo, max(minute) AS hi FROM spl WHERE h IS NOT NULL GROUP BY 1),
+gr AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM bd)
+SELECT gr.station, gr.minute, spl.h, spl.source FROM gr LEFT JOIN spl USING (station, minute)
+"""
+
+
+def _activity(src: str, min_points: int = 1200) -> str:
+    return f"""act AS (
+  SELECT station, day, avg(d) AS delta_h, count(*) AS n FROM (
+    SELECT station, CAST(minute AS DATE) AS day,
+           abs(h - lag(h) OVER (PARTITION BY station, CAST(minute AS DATE) ORDER BY minute)) AS d
+    FROM {src} WHERE h IS NOT NULL)
+  GROUP BY 1, 2 HAVING count(*) >= {min_points}
+), qd AS (
+  SELECT station, date_trunc('month', day)::DATE AS month,
+         CAST(row_number() OVER (PARTITION BY station, date_trunc('month', day)
+                                 ORDER BY round(delta_h, 6), day) AS INTEGER) AS rank, day, delta_h, n
+  FROM act
+)"""
+
+
+DAILY_ACTIVITY = f"WITH {_splice_minute_ctes()}, {_activity('spl')} SELECT station, day, delta_h, n FROM act"
+QUIET_DAYS = f"WITH {_splice_minute_ctes()}, {_activity('spl')} " \
+    "SELECT station, month, rank, day, delta_h FROM qd WHERE rank <= 5"
+
+MONTHLY_QUIET_DAYS = f"""WITH {_STATION_BASELINE},
+rm AS (
+  SELECT v.station, date_trunc('minute', v.time) AS minute, sb.h0 + avg(v.x) AS h
+  FROM vector_samples v JOIN sb USING (station)
+  WHERE v.time IS NOT NULL AND v.x IS NOT NULL AND NOT isnan(v.x) AND abs(v.x) < 99999
+  GROUP BY 1, 2, sb.h0 HAVING count(*) >= 20
+), {_activity('rm')}
+SELECT station, month, rank, day, delta_h, n FROM qd WHERE rank <= 5
+"""
+
+QUERIES.update({"splice_minute": SPLICE_MINUTE, "daily_activity": DAILY_ACTIVITY, "quiet_days": QUIET_DAYS,
+                "monthly_quiet_days": MONTHLY_QUIET_DAYS})
