@@ -477,3 +477,13 @@ SELECT station, month, rank, day, delta_h, n FROM qd WHERE rank <= 5
 
 QUERIES.update({"splice_minute": SPLICE_MINUTE, "daily_activity": DAILY_ACTIVITY, "quiet_days": QUIET_DAYS,
                 "monthly_quiet_days": MONTHLY_QUIET_DAYS})
+
+QUIET_DAY_SAMPLES = f"""WITH {_splice_minute_ctes()}, {_activity('spl')},
+bd AS (SELECT station, min(minute) AS lo, max(minute) AS hi FROM spl WHERE h IS NOT NULL GROUP BY 1),
+gr AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM bd),
+dense AS (SELECT gr.station, gr.minute, spl.h FROM gr LEFT JOIN spl USING (station, minute))
+SELECT station, minute, h, CAST(minute AS DATE) AS day FROM dense
+WHERE (station, CAST(minute AS DATE)) IN (SELECT (station, day) FROM qd WHERE rank <= 5)
+"""
+
+QUERIES.update({"quiet_day_samples": QUIET_DAY_SAMPLES})
