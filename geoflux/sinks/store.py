@@ -96,7 +96,7 @@ class Store:
         """The table, or an empty frame of its schema when nothing was written yet."""
         schema = schema or SCHEMAS[name]
         parts = PARTITIONS.get(name, [])
-        full = schema
+        full = T.StructType(list(schema.fields))  # StructType.add mutates: never touch the shared schema
         for c in parts:
             if c not in schema.fieldNames():
                 full = full.add(c, T.DateType() if c == "day" else T.StringType())

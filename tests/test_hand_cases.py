@@ -197,3 +197,11 @@ def test_news_filter_substring_rule(spark):
     df = spark.createDataFrame(rows, "fetch_id long, pos int, title string, description string, summary string, "
                                      "url string, date string, source string")
     assert [r.pos for r in FD.news_filter(df).collect()] == [1]
+
+
+def test_reading_an_empty_store_keeps_shared_schemas(spark, tmp_path):
+    from geoflux.sinks.store import DISTURBANCE, K_INDEX, Store
+    before = (list(K_INDEX.fieldNames()), list(DISTURBANCE.fieldNames()))
+    s = Store(spark, str(tmp_path / "store"))
+    assert "day" in s.read("k_index").columns and "day" in s.read("disturbance").columns
+    assert (list(K_INDEX.fieldNames()), list(DISTURBANCE.fieldNames())) == before
