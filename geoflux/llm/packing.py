@@ -202,14 +202,15 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", order: tuple[
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", id_bytes: int = 4) -> DataFrame:
     """(key, piece, start, length, ids): the token ids of every text and ``end_id``, cut at ``capacity``.
 
     Only documents over ``capacity`` ids are cut; their last piece may be shorter. ``ids`` is binary,
-    little-endian unsigned 32-bit integers. A null text counts as empty and gives the end id alone.
+    little-endian unsigned integers of ``id_bytes``; 2 is enough for a vocabulary below 65,536. A null
+    text counts as empty and gives the end id alone.
     """
     storage.prepare(documents.sparkSession)
-    end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+    end, width = np.array([end_id], dtype="<u4").tobytes(), id_bytes * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(tokenizer)
@@ -219,7 +220,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                 out = []
                 for id_, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
                     ids += end
-                    out += [(id_, at // width, at // 4, len(ids[at:at + width]) // 4, ids[at:at + width])
+                    if id_bytes != 4:
+                        ids = np.frombuffer(ids, dtype="<u4").astype(f"<u{id_bytes}").tobytes()
+                    out += [(id_, at // width, at // id_bytes, len(ids[at:at + width]) // id_bytes, ids[at:at + width])
                             for at in range(0, len(ids), width)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
                     zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
