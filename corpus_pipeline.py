@@ -52,8 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, each at its place in a training sequence of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokens.tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0)
+    """Token ids (2 bytes each) of all documents, each at its place in a training sequence of 2048 tokens."""
+    pieces = packing.token_pieces(docs, tokens.tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0,
+                                  id_bytes=2)
     return packing.pack(storage.cut(pieces), SEQUENCE_TOKENS)
 
 
