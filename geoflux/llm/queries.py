@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.llm import exact_dedup, language_id, mixing, near_dedup, packing, storage, tokens
+from geoflux.llm import (exact_dedup, html_text, language_id, license_scan, mixing, near_dedup, packing, passages,
+                         storage, token_files, tokens)
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -54,3 +55,30 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(rows.where("not held_out"), tokens.tokenizer_file(LANGUAGE_PIECES))
     found = rows.select("doc_id", "held_out", language_id.predicted(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as files of 2048-token sequences, and read every document's ids back from them."""
+    rows = documents(spark, root)
+    folder = token_files.new_folder(rows)
+    files = token_files.write(rows, folder, tokens.tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, end_id=2)
+    return token_files.read(files, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that several documents share, in words from the text's begin."""
+    return passages.shared_passages(documents(spark, root))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the corpus that states a licence, and the licence's family."""
+    return license_scan.notices(documents(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+    storage.prepare(spark)
+    return (pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
