@@ -58,7 +58,7 @@ def copies(documents: DataFrame, aims: DataFrame, key: str = "doc_id", seed: int
     # Random odds over inclusion odds, as the share x / (1 + x) that lies between 0 and 1.
     draw = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = draw / (1 - draw) / (F.col("_chance") / (1 - F.col("_chance")))
-    rows = joined.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(1.0))
+    rows = joined.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(draw))
     rows = storage.cut(rows.withColumn("_range", F.floor(F.col("_rank") * RANGES).cast("int")))
     # Words taken by all earlier ranges of the source, then by earlier documents of the same range.
     sums = rows.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
