@@ -355,7 +355,7 @@ def _k_parts(spark, root):
     t, store, closes = _store_with_runs(spark, root)
     close_runs = PD.run_for_day(closes, PD.stored_runs(store))
     windows = K.window_minutes(closes, t.vector_samples, t.minute_archive, t.stations, _baseline(t))
-    resid = K.sr_residual(windows, close_runs, store.read("sr_curve").drop("station"))
+    resid = K.sr_residual(windows, close_runs, store.read("sr_curve"))
     return t, closes, close_runs, resid
 
 
@@ -408,6 +408,10 @@ def k_latest(spark, root, n=24):
 
 
 # ------------------------------------------------------------------ disturbance
+def k_daily_summary(spark, root):
+    return K.k_daily_summary(_t(spark, root).k_history)
+
+
 def minute_residual(spark, root, start=None, end=None):
     return PDist.minute_residual(PDist.sample_residuals(_t(spark, root)), start, end)
 

@@ -82,12 +82,12 @@ def _archive_minutes_by_close(a: DataFrame, baseline: DataFrame) -> DataFrame:
 def sr_residual(windows: DataFrame, close_runs: DataFrame, curves: DataFrame) -> DataFrame:
     """``RH = H - SR_H`` for every window minute; ``close_runs``: station, close, run_id.
 
-    ``curves``: ``run_id, minute_of_day, sr_h`` (1,440 rows per run).
+    ``curves``: ``station, run_id, minute_of_day, sr_h`` (1,440 rows per run).
     """
     w = (windows.join(close_runs.select("station", "close", "run_id"), ["station", "close"], "left")
          .withColumn("minute_of_day", minute_of_day("minute")))
-    c = curves.select("run_id", "minute_of_day", "sr_h")
-    j = w.join(c, ["run_id", "minute_of_day"], "left")
+    c = curves.select("station", "run_id", "minute_of_day", "sr_h")
+    j = w.join(c, ["station", "run_id", "minute_of_day"], "left")
     return j.select("station", "close", "minute", "minute_of_day", "h", "sr_h",
                     (F.col("h") - F.col("sr_h")).alias("rh"), "run_id")
 
@@ -152,3 +152,24 @@ def latest_k(k_table: DataFrame, n: int = 24) -> DataFrame:
     return (k_table.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("station", F.col("rank").cast("int"), "time_calc", "k_est", "range_h", "qc_flag",
                     "n_valid_h", "sr_run_id"))
+
+
+def k_daily_summary(k_rows: DataFrame) -> DataFrame:
+    """The eight three-hourly K values of each station and UTC day, in order, and their sum.
+
+    A value belongs to the three hours that end at its close, so the close at 00:00 is the last value of
+    the day before. Hourly closes in between do not count; of rows computed again for a close, the
+    latest does. A missing value is NULL, and then so is the sum.
+    """
+    close = F.date_trunc("hour", "time_calc")
+    newest = (k_rows.where(F.hour(close) % 3 == 0).groupBy("station", close.alias("close"))
+              .agg(F.max(F.struct("created_at", "k_est")).alias("r")))
+    begin = F.col("close") - F.expr("INTERVAL 3 HOURS")
+    days = (newest.groupBy("station", F.to_date(begin).alias("day"))
+            .agg(F.map_from_entries(F.collect_list(F.struct((F.hour(begin) / 3).cast("int").alias("place"),
+                                                            F.col("r.k_est").alias("k")))).alias("k")))
+    values = F.array(*[F.try_element_at("k", F.lit(i)) for i in range(8)]).cast("array<int>")
+    days = days.select("station", "day", values.alias("k_values"))
+    known = F.filter("k_values", lambda v: v.isNotNull())
+    total = F.aggregate("k_values", F.lit(0).cast("long"), lambda a, v: a + v)  # NULL as soon as one is
+    return days.select("station", "day", "k_values", F.size(known).alias("n_values"), total.alias("k_sum"))

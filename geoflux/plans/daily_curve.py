@@ -49,13 +49,20 @@ def station_number(station: Column) -> Column:
         return F.ascii(F.substring(s, i, 1)) - 65
 
     exact = letter(1) * 676 + letter(2) * 26 + letter(3)
-    hashed = F.lit(17576) + F.pmod(F.xxhash64(s), F.lit((1 << 21) - 17576))
+    hashed = F.lit(17576) + F.pmod(F.xxhash64(s), F.lit((1 << 27) - 17576))
     return F.when(s.rlike("^[A-Z]{3}$"), exact.cast("long")).otherwise(hashed)
 
 
+REVISIONS = 1 << 16  # of one station and day
+
+
 def run_id(station: Column, day: Column, revision: Column) -> Column:
-    """Deterministic run id: day, station and revision packed into one BIGINT (increasing with revision)."""
-    return ((F.unix_date(day).cast("long") * (1 << 21) + station_number(station)) * (1 << 8)
+    """Deterministic run id: day, station and revision packed into one BIGINT (increasing with revision).
+
+    Codes that are not three capitals are hashed and could share a number, so runs and their points are
+    always joined on station and run id.
+    """
+    return ((F.unix_date(day).cast("long") * (1 << 27) + station_number(station)) * REVISIONS
             + revision.cast("long"))
 
 
@@ -77,13 +84,13 @@ def run_for_day(closes: DataFrame, runs: DataFrame) -> DataFrame:
 def sr_daily_build(store: Store, inputs: SrInputs, closes: DataFrame, force: bool = False) -> DataFrame:
     """Store one SR run per station and close day that lacks one (or a new revision when forced).
 
-    Points are appended before headers, so a stored header always has its
-    1,440 points. Returns the runs written by this call, one row per point.
+    Points are stored before headers, so a stored header always has its 1,440
+    points; points left by a run that stopped in between are replaced. Returns the runs written by this call, one row per point.
     """
     days = (closes.select("station", F.to_date("close").alias("day"), "close")
             .groupBy("station", "day").agg(F.min("close").alias("run_time")))
     existing = (stored_runs(store).select("station", F.to_date("run_time").alias("day"),
-                                          F.pmod("run_id", F.lit(256)).alias("rev"))
+                                          F.pmod("run_id", F.lit(REVISIONS)).alias("rev"))
                 .groupBy("station", "day").agg(F.max("rev").alias("_rev")))
     days = days.join(existing, ["station", "day"], "left")
     if not force:
@@ -92,7 +99,7 @@ def sr_daily_build(store: Store, inputs: SrInputs, closes: DataFrame, force: boo
     days = store.materialize(days, "sr_days")
     if days.limit(1).count() == 0:
         # Every day already has its run: skip the history scan entirely.
-        return store.read("sr_run").limit(0).join(store.read("sr_curve").drop("station").limit(0), "run_id")
+        return store.read("sr_run").limit(0).join(store.read("sr_curve").limit(0), ["station", "run_id"])
     stages = build_sr(inputs, days.select("station", "day"))
     b = stages["build"].where(F.col("status") == "ok")
     runs = days.join(b, ["station", "day"]).select(
@@ -103,14 +110,20 @@ def sr_daily_build(store: Store, inputs: SrInputs, closes: DataFrame, force: boo
     staging = f"{store.root}/_staging/sr-{uuid.uuid4().hex}"
     runs.write.parquet(staging)
     staged = store.spark.read.parquet(staging)
-    store.append("sr_curve", staged.select("run_id", "station", F.posexplode("sr_curve").alias("minute_of_day", "sr_h"))
-                 .select("run_id", F.col("minute_of_day").cast("int"), "sr_h", "station"))
-    store.append("sr_run", staged.drop("sr_curve").select(
+    replace_runs(store, "sr_curve", staged.select(
+        "run_id", "station", F.posexplode("sr_curve").alias("minute_of_day", "sr_h")).select(
+        "run_id", F.col("minute_of_day").cast("int"), "sr_h", "station"))
+    replace_runs(store, "sr_run", staged.drop("sr_curve").select(
         "run_id", "day", "run_time", "sr_start", "sr_end", "quiet_days_used", "sr_months_used",
         "source", "notes", "station"))
-    out = (store.read("sr_run").join(staged.select("run_id"), "run_id", "left_semi")
-           .join(store.read("sr_curve").drop("station"), "run_id"))
-    return out
+    return (store.read("sr_run").join(staged.select("station", "run_id"), ["station", "run_id"], "left_semi")
+            .join(store.read("sr_curve"), ["station", "run_id"]))
+
+
+def replace_runs(store: Store, name: str, rows: DataFrame) -> None:
+    """Store the rows of whole runs in place of any that the table already has of them."""
+    store.merge(name, rows, ["station", "run_id"], lambda old, new: old.join(
+        new.select("station", "run_id").distinct(), ["station", "run_id"], "left_anti").unionByName(new))
 
 
 def sr_curve_lookup(store: Store, run_id_value: int | None = None) -> DataFrame:
@@ -121,8 +134,7 @@ def sr_curve_lookup(store: Store, run_id_value: int | None = None) -> DataFrame:
     else:
         chosen = (runs.groupBy("station").agg(F.max_by(F.struct(*runs.columns), F.struct("run_time", "run_id")).alias("r"))
                   .select("r.*"))
-    pts = store.read("sr_curve").drop("station")
-    j = chosen.join(pts, "run_id")
+    j = chosen.join(store.read("sr_curve"), ["station", "run_id"])
     label = F.format_string("%02d:%02d", (F.col("minute_of_day") / 60).cast("int"), F.col("minute_of_day") % 60)
     return j.select("station", "run_id", "minute_of_day", label.alias("label"), "sr_h", "run_time",
                     "sr_start", "sr_end", "sr_months_used")

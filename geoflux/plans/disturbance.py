@@ -47,12 +47,14 @@ def scope_filter(scope: str):
     """Rows of the disturbance table a decomposition may write: all, newest, or recent."""
     if scope == "all":
         return None
-    w = Window.partitionBy("station")
+
+    def with_newest(d: DataFrame) -> DataFrame:
+        return d.join(d.groupBy("station").agg(F.max("minute").alias("_newest")), "station")
+
     if scope == "newest":
-        return lambda d: d.where(F.col("minute") == F.max("minute").over(w))
+        return lambda d: with_newest(d).where("minute = _newest").drop("_newest")
     if scope == "recent":
-        return lambda d: d.where(F.col("sq").isNull()
-                                 | (F.col("minute") >= F.max("minute").over(w) - F.expr("INTERVAL 2 HOURS")))
+        return lambda d: with_newest(d).where("sq is null or minute >= _newest - INTERVAL 2 HOURS").drop("_newest")
     raise ValueError(f"unknown scope {scope!r}")
 
 

@@ -21,7 +21,7 @@ def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
     first, last = close_range if close_range else (None, None)
     windows = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations,
                                baseline, use_hampel=use_hampel, first_close=first, last_close=last)
-    resid = K.sr_residual(windows, close_runs, store.read("sr_curve").drop("station"))
+    resid = K.sr_residual(windows, close_runs, store.read("sr_curve"))
     kr = K.k_range(closes, resid, close_runs)
     ks = K.k_scale(kr, tables.stations)
     return K.k_rows(ks, close_runs)

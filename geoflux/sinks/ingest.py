@@ -11,25 +11,31 @@ EARLIEST = "2000-01-01 00:00:00"
 LATEST = "2100-01-01 00:00:00"
 
 
-def quarantine_reason(t=F.col("time")):
+def quarantine_reason(time: str = "time"):
     """Why a sample cannot be used, or NULL when it can."""
+    t = F.col(time)
     return (F.when(t.isNull(), F.lit("null_time"))
             .when((t < F.lit(EARLIEST).cast("timestamp")) | (t >= F.lit(LATEST).cast("timestamp")),
                   F.lit("time_out_of_range")))
 
 
-def vector_ingest(vector: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
+SAMPLES = ("x double, y double, z double, time timestamp, received_at timestamp, "
+           "station string, day date, delivery string")
+
+
+def vector_ingest(vector: DataFrame, out_path: str, quarantine_path: str, delivery: str = "first") -> DataFrame:
     """Write usable samples partitioned by (station, day) and the rest to a quarantine with a reason.
 
-    Partitions are replaced as a whole (dynamic overwrite), so a rerun or a
-    resumed run over the same input gives the same table.
+    Each ``delivery`` has partitions of its own, which a rerun of it replaces; so
+    a resumed run gives the same table, and a later delivery for the same day
+    adds to the earlier ones. Returns the samples of all deliveries.
     """
-    tagged = vector.withColumn("reason", quarantine_reason())
+    tagged = vector.withColumn("reason", quarantine_reason()).withColumn("delivery", F.lit(delivery))
     good = tagged.where(F.col("reason").isNull()).select(
         "station", "time", valid("x").alias("x"), valid("y").alias("y"), valid("z").alias("z"), "received_at",
-        F.to_date("time").alias("day"))
+        F.to_date("time").alias("day"), "delivery")
     (good.repartition("station", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("station", "day").parquet(out_path))
+     .partitionBy("station", "day", "delivery").parquet(out_path))
     (tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine_path))
-    return vector.sparkSession.read.parquet(out_path).select("station", "time", "x", "y", "z", "received_at", "day")
+     .partitionBy("reason", "delivery").parquet(quarantine_path))
+    return vector.sparkSession.read.schema(SAMPLES).parquet(out_path).select("station", "time", "x", "y", "z", "received_at", "day")

@@ -122,16 +122,16 @@ def iaga_folder_load(iaga_files: DataFrame) -> DataFrame:
     fld = F.split(_trim_ws(F.col("raw")), _WS)
     rows = files.withColumn("fld", fld).where(F.col("fld")[0].rlike(r"^\d{4}-\d{2}-\d{2}$"))
     rows = rows.withColumn(
-        "time", F.try_to_timestamp(F.concat_ws(" ", F.col("fld")[0], F.col("fld")[1])))
+        "time", F.try_to_timestamp(F.concat_ws(" ", F.get("fld", F.lit(0)), F.get("fld", F.lit(1)))))
     rows = rows.where(F.col("time").isNotNull())
 
     def field(p):
-        v = F.when(F.col(p) > 0, F.element_at("fld", F.col(p).cast("int")))
+        v = F.when(F.col(p) > 0, F.try_element_at("fld", F.col(p).cast("int")))
         return valid(v.try_cast("double"))
 
     return rows.select(
         "path", "station", "time",
-        F.when(F.col("p_doy") > 0, F.element_at("fld", F.col("p_doy").cast("int"))).try_cast("int").alias("doy"),
+        F.when(F.col("p_doy") > 0, F.try_element_at("fld", F.col("p_doy").cast("int"))).try_cast("int").alias("doy"),
         field("p_x").alias("x"), field("p_y").alias("y"), field("p_z").alias("z"),
         field("p_g").alias("g"), field("p_h").alias("h"),
     )

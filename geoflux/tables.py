@@ -70,6 +70,18 @@ AURORA_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+K_HISTORY = T.StructType([
+    T.StructField("station", T.StringType()),
+    T.StructField("time_calc", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("range_h", T.DoubleType()),
+    T.StructField("k_est", T.IntegerType()),
+    T.StructField("qc_flag", T.IntegerType()),
+    T.StructField("n_valid_h", T.IntegerType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "vector_samples": VECTOR_SAMPLES,
     "scalar_samples": SCALAR_SAMPLES,
@@ -81,6 +93,7 @@ SCHEMAS = {
     "dst_pages": DST_PAGES,
     "news_responses": NEWS_RESPONSES,
     "aurora_responses": AURORA_RESPONSES,
+    "k_history": K_HISTORY,
 }
 
 
