@@ -185,8 +185,11 @@ def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templ
     templates = templates or TEMPLATES
     patterns = {family: [terms(t.encode()) for t in texts] for family, texts in templates.items()}
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    picked = (documents.select(F.xxhash64(key).alias("draw"), F.col(text).cast("binary").alias("text"))
-              .where("text is not null and octet_length(text) < 100000").orderBy("draw").limit(training_documents).collect())
+    drawn = (documents.select(F.xxhash64(key).alias("draw"), F.col(text).cast("binary").alias("text"))
+             .where("text is not null and octet_length(text) < 100000"))
+    # The draws first, without texts: each task sends its own lowest ones to the driver.
+    last = max((r[0] for r in drawn.select("draw").orderBy("draw").limit(training_documents).collect()), default=0)
+    picked = drawn.where(F.col("draw") <= last).limit(training_documents).collect()
     plain = [line for r in picked for line in bytes(r["text"]).split(b"\n") if line.strip()]
     plain = [x for x in plain if resemblance(x, sum(patterns.values(), [])) < ALIKE / 2]
     model = train(plain, templates)
