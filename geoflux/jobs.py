@@ -241,9 +241,7 @@ def last_complete_day(spark, root, today="2026-01-02"):
 def fit_linear_model(spark, root, today="2026-01-02"):
     t = _t(spark, root)
     targets = PL.target_days(t, today)
-    bounds = targets.select("station", F.add_months("day", -6).cast("timestamp").alias("lo"),
-                            (F.date_add("day", 1).cast("timestamp") - F.expr("INTERVAL 1 SECOND")).alias("hi"))
-    s = SE.splice_second_weighted(t.minute_archive, t.vector_samples, t.stations, _baseline(t), bounds=bounds)
+    _, s = PL.model_series(t, targets, today)
     q = Q.quiet_days(Q.daily_activity_weighted(s))
     return LM.fit_linear_model(Q.on_days(s, q, t="time"))
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoflux.operators import spectral as SP
 from geoflux.operators.field import apply_baseline, linear_model_residual
+from geoflux.operators.grid import number_rows
 from geoflux.plans.daily_curve import SrInputs
 from geoflux.plans.kindex import compute_k
 from geoflux.session import ship_package
@@ -25,6 +26,7 @@ from geoflux.sources.observatory_files import latest_model, model_json_load, sta
 from geoflux.tables import VECTOR_SAMPLES
 
 LIVE_ROWS = 70000
+BACKLOG_ROWS = 10000  # new minutes that one task decomposes at most
 
 
 def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,11 +76,14 @@ def residual_batch_fn(store: Store, tables, on_new_minutes=None):
             "station", "minute").distinct()
         totals = (_read_batches(store, "residual_partials").join(mine, ["station", "minute"], "left_semi")
                   .groupBy("station", "minute").agg((F.sum("s") / F.sum("n")).alias("e_avg")))
-        before = store.read("disturbance").select("station", "minute")
         new_keys = None
         if on_new_minutes is not None:
-            new_keys = totals.select("station", "minute").join(before, ["station", "minute"], "left_anti")
-            new_keys = _freeze(store, new_keys, f"new-{batch_id}")
+            # A minute is open until a batch has brought a later one. This depends on earlier batches
+            # alone, so a batch that is run again after a stop finds the same minutes.
+            earlier = _read_batches(store, "residual_partials").where(F.col("batch_id") < batch_id)
+            newest = earlier.groupBy("station").agg(F.max("minute").alias("_newest"))
+            closed = earlier.join(newest, "station").where(F.col("minute") < F.col("_newest"))
+            new_keys = _freeze(store, mine.join(closed, ["station", "minute"], "left_anti"), f"new-{batch_id}")
         upsert_minute_residual(store, totals)
         if on_new_minutes is not None:
             on_new_minutes(new_keys, batch_id)
@@ -105,32 +110,30 @@ LIVE_SCHEMA = T.StructType([T.StructField("station", T.StringType()), T.StructFi
                             T.StructField("sq", T.DoubleType()), T.StructField("sc", T.DoubleType())])
 
 
-def _filled(minutes: np.ndarray, values: np.ndarray, limit: int = 120):
-    """Regrid valued minutes (epoch minutes, sorted) and fill the first ``limit`` minutes of each gap."""
+def _filled(minutes: np.ndarray, values: np.ndarray, limit: int = 120) -> tuple[np.ndarray, np.ndarray]:
+    """Fill the first ``limit`` minutes of each gap between valued minutes (epoch minutes, sorted).
+
+    Returns the filled values and the place of every given minute among them. A gap is filled from its
+    two edges alone, so the filled series of any stretch is a slice of this one.
+    """
     gaps = np.diff(minutes)
-    out_t, out_v = [minutes[:1]], [values[:1]]
-    for i, g in enumerate(gaps):
-        if g > 1:
-            j = np.arange(1, min(g - 1, limit) + 1)
-            out_t.append(minutes[i] + j)
-            out_v.append(values[i] + (values[i + 1] - values[i]) * j / g)
-        out_t.append(minutes[i + 1:i + 2])
-        out_v.append(values[i + 1:i + 2])
-    return np.concatenate(out_t), np.concatenate(out_v)
+    places = np.r_[0, np.cumsum(np.minimum(gaps, limit + 1))]
+    before = np.repeat(np.arange(len(minutes)), np.diff(np.r_[places, places[-1] + 1]))
+    step = np.arange(places[-1] + 1) - places[before]
+    slope = np.r_[np.diff(values) / gaps, 0.0]
+    return values[before] + slope[before] * step, places
 
 
 def _live_points(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sq and SC of each new minute, at the end of the ``LIVE_ROWS`` rows that lead to it."""
     pdf = pdf.sort_values("minute").reset_index(drop=True)
-    mins = (pdf["minute"].astype("int64") // 60_000_000_000).to_numpy() if pdf["minute"].dtype.kind == "M" else \
-        pdf["minute"].to_numpy()
-    vals = pdf["e_avg"].to_numpy(dtype="float64")
-    targets = pdf.index[pdf["is_new"].to_numpy(dtype=bool)]
+    values, places = _filled(pdf["epoch_minute"].to_numpy(), pdf["e_avg"].to_numpy(dtype="float64"))
     rows = []
-    for i in targets:
+    for i in np.flatnonzero(pdf["is_new"].to_numpy(dtype=bool)):
         lo = max(0, i + 1 - LIVE_ROWS)
         if i + 1 - lo < SP.MIN_POINTS:
             continue
-        _t, v = _filled(mins[lo:i + 1], vals[lo:i + 1])
+        v = values[places[lo]:places[i] + 1]
         n = len(v)
         spec = np.fft.rfft(v)
         sq = np.fft.irfft(np.where(SP.selected_bins(n), spec, 0), n=n)[-1]
@@ -143,24 +146,35 @@ def _live_points(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["station", "minute", "sq", "sc"])
 
 
+def live_decomposition(disturbance: DataFrame, new_keys: DataFrame, block_rows: int = BACKLOG_ROWS) -> DataFrame:
+    """``station, minute, sq, sc`` of the minutes ``new_keys``, each from its own trailing series.
+
+    A station's series is cut into blocks of ``block_rows`` rows. Each block with new minutes is one task
+    that also gets the rows leading to it, so a long backlog is shared out.
+    """
+    d = (disturbance.where(F.col("e_avg").isNotNull()).select("station", "minute", "e_avg")
+         .join(new_keys.select("station").distinct(), "station", "left_semi"))
+    d = number_rows(d, ["station"], [F.col("minute")], F.to_date("minute")).drop("n_total")
+    d = d.join(new_keys.select("station", "minute", F.lit(True).alias("is_new")), ["station", "minute"], "left")
+    d = d.withColumn("own", F.floor((F.col("pos") - 1) / block_rows))
+    wanted = d.where("is_new").select("station", F.col("own").alias("block")).distinct()
+    last = F.floor((F.col("pos") + (LIVE_ROWS - 2)) / block_rows)
+    copies = d.withColumn("block", F.explode(F.sequence("own", last))).join(wanted, ["station", "block"])
+    return copies.select(
+        "station", "block", "minute", "e_avg", F.floor(F.unix_timestamp("minute") / 60).alias("epoch_minute"),
+        (F.coalesce("is_new", F.lit(False)) & (F.col("own") == F.col("block"))).alias("is_new"),
+    ).groupBy("station", "block").applyInPandas(_live_points, LIVE_SCHEMA)
+
+
 def decomposition_batch_fn(store: Store, tables):
     """Hook run after each residual batch: decompose the trailing series of each new minute."""
     stations = tables.stations
 
     def on_new(new_keys: DataFrame, batch_id: int) -> None:
         ship_package(store.spark)
-        d = store.read("disturbance").where(F.col("e_avg").isNotNull()).select("station", "minute", "e_avg")
-        first_new = new_keys.groupBy("station").agg(F.min("minute").alias("_first"))
-        w = Window.partitionBy("station").orderBy(F.col("minute").desc())
-        # Rows needed: every new minute plus the LIVE_ROWS rows before the earliest one.
-        older = (d.join(first_new, "station").where(F.col("minute") < F.col("_first"))
-                 .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= LIVE_ROWS).drop("_r", "_first"))
-        newer = d.join(first_new, "station").where(F.col("minute") >= F.col("_first")).drop("_first")
-        series = older.unionByName(newer).join(new_keys.withColumn("is_new", F.lit(True)), ["station", "minute"], "left") \
-            .withColumn("is_new", F.coalesce("is_new", F.lit(False)))
-        pts = series.groupBy("station").applyInPandas(_live_points, LIVE_SCHEMA)
-        vals = SP.disturbance_dlat(pts.join(d, ["station", "minute"]).withColumnRenamed("e_avg", "e"), stations)
-        update_decomposition_rows(store, vals)
+        d = store.read("disturbance").select("station", "minute", F.col("e_avg").alias("e"))
+        pts = live_decomposition(store.read("disturbance"), new_keys)
+        update_decomposition_rows(store, SP.disturbance_dlat(pts.join(d, ["station", "minute"]), stations))
 
     return on_new
 
