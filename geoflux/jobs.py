@@ -267,9 +267,13 @@ def _sr_days(t):
     return closes.select("station", F.to_date("close").alias("day")).distinct()
 
 
+def _sr_inputs(t, store):
+    return PD.SrInputs(t, store=store, first=BACKFILL_START, last=BACKFILL_END)
+
+
 def _sr(spark, root):
     t = _t(spark, root)
-    return PD.build_sr(PD.SrInputs(t, store=new_store(spark, "sr")), _sr_days(t))
+    return PD.build_sr(_sr_inputs(t, new_store(spark, "sr")), _sr_days(t))
 
 
 def sr_lookback(spark, root):
@@ -321,7 +325,7 @@ def sr_daily_build(spark, root, force=False):
     t = _t(spark, root)
     store = new_store(spark, "sr")
     closes = K.pending_closes(t.stations, None, BACKFILL_START, BACKFILL_END)
-    out = PD.sr_daily_build(store, PD.SrInputs(t, store=store), closes, force)
+    out = PD.sr_daily_build(store, _sr_inputs(t, store), closes, force)
     return out.select("run_id", "station", "day", "run_time", "sr_start", "sr_end", "quiet_days_used",
                       "sr_months_used", "source", "minute_of_day", "sr_h")
 
@@ -330,7 +334,7 @@ def _store_with_runs(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "sr")
     closes = K.pending_closes(t.stations, None, BACKFILL_START, BACKFILL_END)
-    PD.sr_daily_build(store, PD.SrInputs(t, store=store), closes)
+    PD.sr_daily_build(store, _sr_inputs(t, store), closes)
     return t, store, closes
 
 
@@ -352,7 +356,8 @@ def pending_closes(spark, root, start=BACKFILL_START, end=BACKFILL_END, recalcul
 def _k_parts(spark, root):
     t, store, closes = _store_with_runs(spark, root)
     close_runs = PD.run_for_day(closes, PD.stored_runs(store))
-    windows = K.window_minutes(closes, t.vector_samples, t.minute_archive, t.stations, _baseline(t))
+    windows = K.window_minutes(closes, t.vector_samples, t.minute_archive, t.stations, _baseline(t),
+                               first_close=BACKFILL_START, last_close=BACKFILL_END)
     resid = K.sr_residual(windows, close_runs, store.read("sr_curve"))
     return t, closes, close_runs, resid
 

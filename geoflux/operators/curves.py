@@ -26,6 +26,7 @@ from geoflux.operators.quiet import RANK_DECIMALS
 from geoflux.operators.series import interpolate_both_array
 
 MINUTES = 1440
+MAX_MONTHS = 6                     # longest look-back
 HOURS = 24
 ANCHOR_MINUTE_OFFSET = 30          # anchor h sits at minute 60h + 30
 DEGREES = list(range(3, 9))        # polynomial / Chebyshev degrees tried
@@ -34,7 +35,7 @@ SCORE_DECIMALS = 9
 
 
 # ------------------------------------------------------------------ look-back
-def sr_lookback(days: DataFrame, daily: DataFrame, max_months: int = 6, min_quiet: int = 3,
+def sr_lookback(days: DataFrame, daily: DataFrame, max_months: int = MAX_MONTHS, min_quiet: int = 3,
                 per_month: int = 5) -> DataFrame:
     """Shortest look-back of 1..``max_months`` months holding ``min_quiet`` quiet days.
 

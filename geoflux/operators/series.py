@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoflux.functions.values import in_range, minute_start, utc_day, valid
+from geoflux.functions.values import in_range, minute_start, ts, utc_day, valid
 from geoflux.operators.despike import despike, hampel
 from geoflux.operators.grid import minute_grid
 
+HAMPEL_WINDOW = 9  # rows on each side of a sample in its despiking frame
 
 
 def resample_minute(vector: DataFrame, start=None, end=None, min_samples: int = 20) -> DataFrame:
@@ -69,7 +70,7 @@ def _cutover(stations: DataFrame) -> DataFrame:
 
 
 def sensor_minutes(samples: DataFrame, baseline: DataFrame, keys: list[str], min_samples: int = 20,
-                   use_hampel: bool = True, window: int = 9, n_sigmas: float = 6.0) -> DataFrame:
+                   use_hampel: bool = True, window: int = HAMPEL_WINDOW, n_sigmas: float = 6.0) -> DataFrame:
     """Despiked, gated minute H of sensor samples (``keys..., time, received_at, x`` with valid x)."""
     if use_hampel:
         s = despike(hampel(samples, keys, window=window, n_sigmas=n_sigmas))
@@ -82,25 +83,40 @@ def sensor_minutes(samples: DataFrame, baseline: DataFrame, keys: list[str], min
                           F.when(F.col("_n") >= min_samples, F.col("h0") + F.col("_x")).alias("h"))
 
 
+def _first_rows(samples: DataFrame, order: list, n: int = HAMPEL_WINDOW + 1) -> DataFrame:
+    """Each station's first ``n`` rows; every task passes on no more than that."""
+    w = Window.partitionBy("station").orderBy(*order)
+    return samples.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
 def splice_minute(archive: DataFrame, vector: DataFrame, stations: DataFrame, baseline: DataFrame,
                   start=None, end=None, min_samples: int = 20, use_hampel: bool = True,
-                  dense: bool = True) -> DataFrame:
+                  dense: bool = True, whole_frames: bool = False) -> DataFrame:
     """Minute H for K: archive before each station's cutover, despiked sensor minutes from it.
 
     Columns ``station, minute, h, source``. With ``dense`` the series is on a
     full minute grid between the first and last valued minute of a station;
     without it only minutes that hold data are returned (what day statistics need).
+    With ``whole_frames`` the few samples next to a range of whole minutes take part in the despiking, so
+    its values are those of the unbounded series; they are searched for without shuffling the others.
     """
     cut = _cutover(stations)
     a = archive.join(cut.where(F.col("cutover").isNotNull()), "station")
     a = a.where(in_range(F.col("time"), start, end) & (F.col("time") < F.col("cutover")))
     arch = scan_minute_archive(a.drop("cutover"), baseline).select(
         "station", "minute", F.col("h").alias("h_a"))
-    v = vector.join(cut, "station", "left").where(
-        in_range(F.col("time"), start, end)
-        & (F.col("cutover").isNull() | (F.col("time") >= F.col("cutover"))))
-    v = v.select("station", "time", "received_at", valid("x").alias("x")).where(F.col("x").isNotNull())
-    sens = sensor_minutes(v, baseline, ["station"], min_samples, use_hampel).select(
+    v = vector.where(F.col("time").isNotNull()).join(cut, "station", "left").where(
+        F.col("cutover").isNull() | (F.col("time") >= F.col("cutover")))
+    every = v.select("station", "time", "received_at", valid("x").alias("x")).where(F.col("x").isNotNull())
+    v = every.where(in_range(F.col("time"), start, end))
+    if whole_frames and use_hampel:
+        order = [F.col("time"), F.col("received_at"), F.col("x")]
+        if start is not None:
+            v = v.unionByName(_first_rows(every.where(F.col("time") < ts(start)), [c.desc() for c in order]))
+        if end is not None:
+            v = v.unionByName(_first_rows(every.where(F.col("time") >= ts(end)), order))
+    sens = sensor_minutes(v, baseline, ["station"], min_samples, use_hampel).where(
+        in_range(F.col("minute"), start, end) if whole_frames else F.lit(True)).select(
         "station", "minute", F.col("h").alias("h_s"), F.lit(True).alias("_has_s"))
     both = arch.join(sens, ["station", "minute"], "full")
     out = both.select(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,34 @@ SOURCE = "mixto"  # run source label of runs built from archive plus sensor hist
 
 
 class SrInputs:
-    """The minute history and day statistics every SR build starts from (computed once)."""
+    """The minute history and day statistics every SR build starts from.
 
-    def __init__(self, tables, min_points: int = 1200, store: Store | None = None):
+    Both are computed once, when first used. ``first`` and ``last`` are times on the first and the last day
+    that an SR is built for; the history then covers the look-back of those days only.
+    """
+
+    def __init__(self, tables, min_points: int = 1200, store: Store | None = None, first=None, last=None):
         self.tables = tables
+        self.min_points = min_points
+        self.store = store
+        self.start = self.end = None
+        if first is not None:
+            self.start = str(pd.Timestamp(first).normalize() - pd.DateOffset(months=C.MAX_MONTHS))
+        if last is not None:
+            self.end = str(pd.Timestamp(last).normalize() + pd.Timedelta(days=1))
         self.baseline = station_baseline(tables.baseline_files)
-        self.minutes = splice_minute(tables.minute_archive, tables.vector_samples, tables.stations,
-                                     self.baseline, dense=False)
-        if store is not None:
-            # Read several times (day statistics, anchors): compute once, cut the lineage.
-            self.minutes = store.materialize(self.minutes, "sr_minutes")
-        self.daily = daily_activity(self.minutes, min_points)
+
+    @cached_property
+    def minutes(self) -> DataFrame:
+        t = self.tables
+        found = splice_minute(t.minute_archive, t.vector_samples, t.stations, self.baseline, self.start, self.end,
+                              dense=False, whole_frames=True)
+        # Read several times (day statistics, anchors): compute once, cut the lineage.
+        return found if self.store is None else self.store.materialize(found, "sr_minutes")
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return daily_activity(self.minutes, self.min_points)
 
 
 def build_sr(inputs: SrInputs, days: DataFrame) -> dict[str, DataFrame]:

@@ -14,11 +14,11 @@ from geoflux.sources.observatory_files import station_baseline
 def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
               inputs: SrInputs | None = None, use_hampel: bool = True, close_range=None) -> DataFrame:
     """K rows with status for ``closes`` (``station, close``), building missing SR runs first."""
-    inputs = inputs or SrInputs(tables, store=store)
+    first, last = close_range if close_range else (None, None)
+    inputs = inputs or SrInputs(tables, store=store, first=first, last=last)
     sr_daily_build(store, inputs, closes, force=force_sr)
     close_runs = run_for_day(closes, stored_runs(store))
     baseline = inputs.baseline
-    first, last = close_range if close_range else (None, None)
     windows = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations,
                                baseline, use_hampel=use_hampel, first_close=first, last_close=last)
     resid = K.sr_residual(windows, close_runs, store.read("sr_curve"))

@@ -225,7 +225,7 @@ def k_hourly_batch_fn(store: Store, tables):
         if span.a is None:
             return
         st = _StreamTables(tables, samples)
-        rows = compute_k(store, st, cand, force_sr=False, inputs=SrInputs(st), close_range=(span.a, span.b))
+        rows = compute_k(store, st, cand, force_sr=False, close_range=(span.a, span.b))
         upsert_k_rows(store, rows.where(F.col("status") == "ok"))
 
     return run
