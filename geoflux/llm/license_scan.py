@@ -52,7 +52,7 @@ TEMPLATES = {
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "SPDX-License-Identifier: CC0-1.0"],
-    "reserved": ["Copyright 2024 Example Company. All rights reserved."],
+    "reserved": ["All rights reserved."],  # the names and years around it are never the same
 }
 
 FEATURES = 1 << 18
@@ -166,10 +166,16 @@ def terms(line: bytes) -> frozenset[int]:
     return frozenset(words.tolist()).union(_pairs(words).tolist())
 
 
-def resemblance(line: bytes, templates: list[frozenset[int]]) -> float:
+def pattern(template: str) -> tuple[frozenset[int], frozenset[int]]:
+    """A template's terms, and those that no notice may lack: all of three words, as two of them say nothing."""
+    wanted = terms(template.encode())
+    return wanted, wanted if len(_words(template.encode())) == 3 else frozenset()
+
+
+def resemblance(line: bytes, patterns: list[tuple[frozenset[int], frozenset[int]]]) -> float:
     """The largest share of a template's terms that the line has."""
     own = terms(line)
-    return max(len(own & wanted) / len(wanted) for wanted in templates)
+    return max((len(own & wanted) / len(wanted) for wanted, needed in patterns if needed <= own), default=0.0)
 
 
 def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] | None = None,
@@ -183,7 +189,7 @@ def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templ
     """
     storage.prepare(documents.sparkSession)
     templates = templates or TEMPLATES
-    patterns = {family: [terms(t.encode()) for t in texts] for family, texts in templates.items()}
+    patterns = {family: [pattern(t) for t in texts] for family, texts in templates.items()}
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     drawn = (documents.select(F.xxhash64(key).alias("draw"), F.col(text).cast("binary").alias("text"))
              .where("text is not null and octet_length(text) < 100000"))

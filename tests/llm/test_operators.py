@@ -228,6 +228,23 @@ def test_license_notices(rows):
     assert got == {(100, 1, "mit"), (103, 0, "gpl")}
 
 
+def test_a_notice_of_every_family(rows):
+    # Plain lines, names and years are made up; the notices are usual ones.
+    stated = {"apache": "Copyright 2011 Jo Doe. Licensed under the Apache License, Version 2.0.",
+              "bsd": "Use of this source code is governed by a BSD-style license.", "cc-by": "Licensed under CC BY 4.0.",
+              "cc-by-nc": "Licensed under CC BY-NC 4.0.", "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+              "gpl": "This work is licensed under the GNU General Public License, version 3.",
+              "mit": "Copyright 1998 Jo Doe. Released under the MIT License.",
+              "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+              "public-domain": "This is free and unencumbered software released into the public domain.",
+              "reserved": "Copyright 2019 Acme Inc. All rights reserved."}
+    data = [(i, "\n".join(" ".join(random_words(100 * i + j, 12)) for j in range(8)), "en", "a") for i in range(60)]
+    data += [(100 + i, f"some text\n\n{stated[family]}", "en", "a") for i, family in enumerate(sorted(stated))]
+    data += [(200, "All rights reserved.", "en", "a"), (201, "Some rights reserved for all.", "en", "a"), (202, "all rights", "en", "a")]
+    got = {(r.doc_id, r.line, r.family) for r in license_scan.notices(rows(data)).collect()}
+    assert got == {(100 + i, 2, family) for i, family in enumerate(sorted(stated))} | {(200, 0, "reserved")}
+
+
 def test_main_text():
     # A page made up for the test, with the furniture that surrounds an article.
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
