@@ -1,9 +1,10 @@
 """Licence notices in texts, by a paragraph classifier that templates confirm.
 
-Every line of every text is classified by logistic regression over its words and word pairs. The
-classifier is trained here: notices are made from templates by changing, dropping and adding words, and
-lines of the corpus itself stand for text without a licence. A predicted family is reported only if the
-line also resembles one of the family's templates.
+Lines without an empty one between them are a paragraph. Windows of several widths slide over its words,
+so that notices are found whole where lines wrap, and amid other text. Each window is classified by
+logistic regression over its words and word pairs. The classifier is trained here: notices are made from
+templates by changing, dropping and adding words, and lines of the corpus itself stand for text without a
+licence. A predicted family is reported only if the window also resembles one of the family's templates.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ TRAINING_DOCUMENTS = 150  # of the corpus, whose lines stand for text without a
 VARIANTS = 40  # made of each template
 CERTAIN = 0.5  # least probability of a family
 ALIKE = 0.6  # least share of common words and word pairs with a template
-_BREAKS = bytes.maketrans(b",;:()\"'/", b" " * 8)
+WIDTHS = (2, 3, 5, 8, 12, 18, 27, 40, 60)  # words of the windows
+_BREAKS = bytes.maketrans(b",;:()\"'/*#%", b" " * 11)  # also what begins a comment's lines
 
 
 def _words(line: bytes) -> np.ndarray:
@@ -95,14 +97,29 @@ class Classifier:
     def __init__(self, families: list[str], weights: np.ndarray, sharpness: float):
         self.families, self.weights, self.sharpness = families, weights, sharpness
 
-    def scores(self, lines: list[bytes]) -> np.ndarray:
-        """Log odds of each line's classes, averaged over its features."""
-        columns, starts = _features(lines)
-        total = np.add.reduceat(self.weights[columns], starts[:-1], axis=0)
-        return total / np.sqrt(np.diff(starts))[:, None]
-
-    def probabilities(self, lines: list[bytes]) -> np.ndarray:
-        return _softmax(self.scores(lines) * self.sharpness)
+    def windows(self, words: np.ndarray, last: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int, str, float]]:
+        """(start, end, family, probability) of the windows that likely hold a notice.
+
+        ``last`` is the end of each word's paragraph. Windows without any of ``marks``, words and pairs
+        of which every notice has one, are left out.
+        """
+        if not len(words):
+            return
+        pairs = np.append(_pairs(words), np.uint64(0))
+        of_words, of_pairs = (np.cumsum(np.vstack([np.zeros((1, self.weights.shape[1])), self.weights[_columns(v)]]), axis=0)
+                              for v in (words, pairs))
+        marked, joined = (np.append(0, np.cumsum(np.isin(v, marks))) for v in (words, pairs))
+        start = np.arange(len(words))
+        before = start + 1
+        for width in WIDTHS:
+            end = np.minimum(start + width, last)
+            at = np.flatnonzero((end > before) & (marked[end] - marked[start] + joined[end - 1] - joined[start] > 0))
+            to, before = end[at], end
+            scores = self.weights[0] + of_words[to] - of_words[at] + of_pairs[to - 1] - of_pairs[at]
+            chance = _softmax(scores / np.sqrt(2 * (to - at))[:, None] * self.sharpness)[:, :-1]
+            best = chance.argmax(axis=1)
+            for i in np.flatnonzero(chance.max(axis=1, initial=0) >= CERTAIN).tolist():
+                yield int(at[i]), int(to[i]), self.families[best[i]], float(chance[i, best[i]])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -160,36 +177,61 @@ def train(plain: list[bytes], templates: dict[str, list[str]] | None = None, var
     return Classifier(families, full, sharpness)
 
 
-def terms(line: bytes) -> frozenset[int]:
-    """The words and word pairs of a line, hashed."""
-    words = _words(line)
+def _terms(words: np.ndarray) -> frozenset[int]:
     return frozenset(words.tolist()).union(_pairs(words).tolist())
 
 
-def pattern(template: str) -> tuple[frozenset[int], frozenset[int]]:
-    """A template's terms, and those that no notice may lack: all of three words, as two of them say nothing."""
-    wanted = terms(template.encode())
-    return wanted, wanted if len(_words(template.encode())) == 3 else frozenset()
+class Pattern:
+    """A template's words and word pairs, hashed."""
+
+    def __init__(self, template: str):
+        words = _words(template.encode())
+        self.terms, self.pairs = _terms(words), frozenset(_pairs(words).tolist())
+        # Two of three words say nothing, so such a template must be there whole.
+        self.needed = self.terms if len(words) == 3 else frozenset()
+        # A notice has one of these: without any pair, only two words can be alike enough.
+        self.marks = self.terms if len(words) == 2 else self.pairs
+
+    def resemblance(self, own: frozenset[int]) -> float:
+        """The share of the template's terms that are among ``own``."""
+        return len(own & self.terms) / len(self.terms) if self.needed <= own else 0.0
 
 
-def resemblance(line: bytes, patterns: list[tuple[frozenset[int], frozenset[int]]]) -> float:
-    """The largest share of a template's terms that the line has."""
-    own = terms(line)
-    return max((len(own & wanted) / len(wanted) for wanted, needed in patterns if needed <= own), default=0.0)
+def _confirmed(words: np.ndarray, windows: Iterator[tuple[int, int, str, float]],
+               patterns: dict[str, list[Pattern]]) -> list[tuple[int, int, str, float, float]]:
+    """(start, end, family, probability, resemblance) of the notices in the windows, none overlapping another.
+
+    Of overlapping windows, the one with most of a template is kept, cut to the words that it has of it.
+    """
+    found = []
+    for start, end, family, chance in windows:
+        own = _terms(words[start:end])
+        for pattern in patterns[family]:
+            alike = pattern.resemblance(own)
+            if alike >= ALIKE:
+                found.append((len(own & pattern.terms), start, -end, family, chance, alike, pattern))
+    out, taken = [], set()
+    for _, start, end, family, chance, alike, pattern in sorted(found, key=lambda f: f[:3], reverse=True):
+        same = [i for i, p in enumerate(_pairs(words[start:-end]).tolist()) if p in pattern.pairs]
+        first, last = (start + same[0], start + same[-1] + 2) if same else (start, -end)
+        if taken.isdisjoint(range(start, -end)):
+            out.append((first, last, family, chance, alike))
+            taken.update(range(first, last))
+    return sorted(out)
 
 
 def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] | None = None,
             training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """(key, line, family, probability, resemblance, notice): every line with a licence notice.
+    """(key, line, family, probability, resemblance, notice): every licence notice.
 
-    Lines are counted from 0. About ``training_documents`` documents, picked by a hash of the key, are
+    ``line`` is the one where the notice begins, counted from 0; ``notice`` has all its lines. About ``training_documents`` documents, picked by a hash of the key, are
     brought to the driver to learn what lines without a licence look like; those that resemble a
-    template are left out. All lines of all texts are then classified. Null and empty texts have no
+    template are left out. All paragraphs of all texts are then classified. Null and empty texts have no
     notices; repeated rows each give theirs. Other columns are ignored.
     """
     storage.prepare(documents.sparkSession)
     templates = templates or TEMPLATES
-    patterns = {family: [pattern(t) for t in texts] for family, texts in templates.items()}
+    patterns = {family: [Pattern(t) for t in texts] for family, texts in templates.items()}
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     drawn = (documents.select(F.xxhash64(key).alias("draw"), F.col(text).cast("binary").alias("text"))
              .where("text is not null and octet_length(text) < 100000"))
@@ -197,27 +239,34 @@ def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templ
     last = max((r[0] for r in drawn.select("draw").orderBy("draw").limit(training_documents).collect()), default=0)
     picked = drawn.where(F.col("draw") <= last).limit(training_documents).collect()
     plain = [line for r in picked for line in bytes(r["text"]).split(b"\n") if line.strip()]
-    plain = [x for x in plain if resemblance(x, sum(patterns.values(), [])) < ALIKE / 2]
+    known = sum(patterns.values(), [])
+    plain = [x for x in plain for own in [_terms(_words(x))] if max(p.resemblance(own) for p in known) < ALIKE / 2]
+    marks = np.array(sorted(frozenset().union(*(p.marks for p in known))), dtype=np.uint64)
     model = train(plain, templates)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # FEATURES rows, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                lines, owner = [], []
+            for start in range(0, batch.num_rows, 50):
+                part = batch.slice(start, 50)
+                lines, owner, ends = [], [], []
                 for id_, text_ in zip(part.column(0).to_pylist(), part.column(1)):
                     found = (text_.as_py() or b"").split(b"\n")
                     lines += found
                     owner += [(id_, i) for i in range(len(found))]
-                chance = model.probabilities(lines)[:, :-1]
-                best, out = chance.argmax(axis=1), []
-                for i in np.flatnonzero(chance.max(axis=1) >= CERTAIN).tolist():
-                    family = model.families[best[i]]
-                    alike = resemblance(lines[i], patterns[family])
-                    if alike >= ALIKE:
-                        out.append((*owner[i], family, float(chance[i, best[i]]), alike, lines[i].decode("utf-8", "replace")))
+                    ends.append(len(lines))
+                split = [_words(line) for line in lines]
+                size = np.array([len(w) for w in split])
+                words, line = np.concatenate(split), np.repeat(np.arange(len(lines)), size)
+                # A paragraph ends before a line without words and at the end of its text.
+                stops = np.cumsum(size)[np.union1d(np.flatnonzero(size == 0), np.array(ends) - 1)]
+                last = stops[np.searchsorted(stops, np.arange(len(words)), side="right")]
+                out = []
+                for first, end, family, chance, alike in _confirmed(words, model.windows(words, last, marks), patterns):
+                    first, end = line[first], line[end - 1]
+                    notice = b"\n".join(lines[first:end + 1]).decode("utf-8", "replace")
+                    out.append((*owner[first], family, chance, alike, notice))
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], kind) for i, kind in enumerate(
                     (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()))],
                     [key, "line", "family", "probability", "resemblance", "notice"])

@@ -245,6 +245,21 @@ def test_a_notice_of_every_family(rows):
     assert got == {(100 + i, 2, family) for i, family in enumerate(sorted(stated))} | {(200, 0, "reserved")}
 
 
+def test_wrapped_notices(rows):
+    # Plain lines are made up; the notices are usual ones, wrapped as in source files.
+    data = [(i, "\n".join(" ".join(random_words(100 * i + j, 12)) for j in range(8)), "en", "a") for i in range(60)]
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    amid = " ".join([*random_words(1, 200), "Released under the MIT License.", *random_words(2, 200)])
+    data += [(100, f"# a tool\n#\n{mit}", "en", "a"), (101, f"/*\n * Copyright 2001 Jo Doe\n{bsd}\n */\nint x;", "en", "a"),
+             (102, f"first\n{amid}", "en", "a"), (103, "Released under\n\nthe MIT License.", "en", "a")]
+    got = {(r.doc_id, r.line, r.family, r.notice) for r in license_scan.notices(rows(data)).collect()}
+    assert got >= {(100, 2, "mit", mit), (101, 2, "bsd", bsd), (102, 1, "mit", amid)} and len(got) == 3
+
+
 def test_main_text():
     # A page made up for the test, with the furniture that surrounds an article.
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
