@@ -19,12 +19,18 @@ WINDOW = 3  # lines summed
 # Elements whose content is never part of an article.
 DROPPED = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "video", "audio",
            "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "head"}
-# Words in a class, id or role that name page furniture.
+# Of these, elements that may wrap a whole page.
+WRAPPERS = {"header", "footer", "aside", "form", "nav", "menu", "dialog"}
+# Words of which the classes, ids and roles of page furniture consist.
 FURNITURE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
              "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav",
              "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related",
              "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
              "widget", "complementary", "contentinfo", "search", "alert"}
+# Words that say nothing of an element's purpose beside those.
+NEUTRAL = {"area", "bar", "block", "bottom", "box", "buttons", "container", "content", "global", "icons", "inner", "item",
+           "left", "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary", "section", "site",
+           "top", "wrap", "wrapper"}
 # Elements that hold one region of a page; their borders become empty lines.
 REGIONS = {"article", "main", "body", "section"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -43,8 +49,48 @@ def _is_furniture(name: str, attributes: str) -> bool:
         return True
     if "=" not in attributes or name in ("html", "body", "article", "main"):
         return False
-    words = re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
-    return not FURNITURE.isdisjoint(words)
+    for name in " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & FURNITURE and words <= FURNITURE | NEUTRAL:
+            return True
+    return False
+
+
+def _kept(page: str) -> set[int]:
+    """Where the elements begin that hold the page's text, whatever their names say.
+
+    These are all around <main> and the longest <article>; on pages without either, all that have
+    most of the text.
+    """
+    opened: list[tuple[str, int, int]] = []  # name, place, length of the text before
+    spans: list[tuple[str, int, int, int]] = []  # name, begin, end, length of the text
+    at = length = 0
+
+    def close(end: int) -> None:
+        name, start, before = opened.pop()
+        spans.append((name, start, end, length - before))
+
+    for found in _MARKUP.finditer(page):
+        length += len(page[at:found.start()].strip())
+        at = found.end()
+        name = (found[3] or "").lower()
+        if not name or name in INLINE or name in VOID:
+            continue
+        if not found[2]:
+            if not (found[4] or "").endswith("/"):
+                opened.append((name, found.start(), length))
+        elif any(name == o[0] for o in opened[-100:]):
+            while opened[-1][0] != name:
+                close(found.start())
+            close(found.start())
+    length += len(page[at:].strip())
+    while opened:
+        close(len(page))
+    articles = [s for s in spans if s[0] == "article"]
+    held = [s for s in spans if s[0] == "main"] + ([max(articles, key=lambda s: s[3])] if articles else [])
+    if held:
+        return {start for _, start, end, _ in spans for _, first, last, _ in held if start <= first and last <= end}
+    return {start for _, start, _, own in spans if 2 * own > length}
 
 
 def lines_of(page: str) -> list[str]:
@@ -61,6 +107,7 @@ def lines_of(page: str) -> list[str]:
 
     at = 0
     inside = 0
+    kept = _kept(page)
     for found in _MARKUP.finditer(page):
         if not skipped:
             text.append(page[at:found.start()])
@@ -84,7 +131,8 @@ def lines_of(page: str) -> list[str]:
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
         titled = name == "header" and inside  # the header of an article holds its title
-        if not closing and name not in VOID and not titled and _is_furniture(name, attributes):
+        if not closing and name not in VOID and not titled and _is_furniture(name, attributes) and not (
+                found.start() in kept and (name in WRAPPERS or name not in DROPPED)):
             if name not in INLINE:
                 end_line()
                 if name in DROPPED and not inside:

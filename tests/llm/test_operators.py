@@ -272,6 +272,15 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "plain", "<p>cut <b", "<!-- open")] == ["", "", "plain", "cut", ""]
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "header-fixed", "sidebar", "nav"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_text_within_elements_named_like_furniture(names, element):
+    # A page made up for the test.
+    page = f"""<body><div class="site-header">Site</div><form><div class="{names}"><{element}><p>The text of the page.<p>It goes on.
+      </{element}><div class="sidebar">Other</div></div></form><div id="comments"><p>Good.</div></body>"""
+    assert html_text.main_text(page) == "The text of the page.\nIt goes on."
+
+
 # ------------------------------------------------------------------ empty tables
 def test_empty_tables(rows, tmp_path):
     none = rows([])
