@@ -1,8 +1,9 @@
 """The main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block of text becomes a line, and the borders of page regions become
-empty lines. The text lengths summed over a sliding window of lines then surge where the article
-begins and fall to nothing where it ends; the lines between the two points are the text.
+Markup is stripped so that every block of text becomes a line. Where a page's navigation, header or footer
+stood, there are empty lines. The text lengths summed over a sliding window of lines surge where dense text
+begins and fall to nothing where it ends; the text reaches from the first of these stretches to the last,
+within the article if the page marks it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines summed
+DENSE = 80  # characters in a window from which a stretch belongs to the text
 
 # Elements whose content is never part of an article.
 DROPPED = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "video", "audio",
@@ -31,8 +33,10 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "br
 NEUTRAL = {"area", "bar", "block", "bottom", "box", "buttons", "container", "content", "global", "icons", "inner", "item",
            "left", "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary", "section", "site",
            "top", "wrap", "wrapper"}
-# Elements that hold one region of a page; their borders become empty lines.
-REGIONS = {"article", "main", "body", "section"}
+# Elements that hold one region of a page.
+REGIONS = {"article", "main", "body"}
+# Dropped elements that stand around a page's text, not within it; they leave empty lines.
+AROUND = {"nav", "header", "footer", "menu"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -93,9 +97,10 @@ def _kept(page: str) -> set[int]:
     return {start for _, start, _, own in spans if 2 * own > length}
 
 
-def lines_of(page: str) -> list[str]:
-    """One line for each block of text outside page furniture; empty lines at the borders of regions."""
+def regions_of(page: str) -> list[list[str]]:
+    """The lines of each region of a page: one for each block of text outside page furniture."""
     lines: list[str] = []
+    regions = [lines]
     text: list[str] = []
     skipped: list[str] = []  # open elements from the dropped one inwards, of its own name
 
@@ -126,7 +131,8 @@ def lines_of(page: str) -> list[str]:
                 skipped.clear()  # never closed: it ends with the region around it
             if skipped or closing:
                 if not skipped and name in REGIONS:
-                    lines.extend([""] * WINDOW)
+                    lines = []
+                    regions.append(lines)
                 continue
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
@@ -135,7 +141,7 @@ def lines_of(page: str) -> list[str]:
                 found.start() in kept and (name in WRAPPERS or name not in DROPPED)):
             if name not in INLINE:
                 end_line()
-                if name in DROPPED and not inside:
+                if name in AROUND and not inside:
                     lines.extend([""] * WINDOW)
             skipped.append(name)
             continue
@@ -144,31 +150,43 @@ def lines_of(page: str) -> list[str]:
                 text.append(" ")
             else:
                 end_line()
-        if name in REGIONS and not (name == "section" and inside):
-            lines.extend([""] * WINDOW)
+        if name in REGIONS:
+            lines = []
+            regions.append(lines)
     if not skipped:
         text.append(page[at:])
     end_line()
-    return lines
+    return regions
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in page order, joined by line feeds; empty if there is none."""
-    lines = lines_of(page or "")
-    best, most, start, total = (0, 0), 0, None, 0
+def _stretches(lines: list[str]) -> list[tuple[int, int, int, int]]:
+    """(start, end, length, length of the densest window) of the stretches between windows without text."""
+    found, start, total, most = [], None, 0, 0
     for i in range(len(lines) + 1):
         # From the surge on, text goes on until a whole window of lines has none.
         window = sum(map(len, lines[i:i + WINDOW]))
         if window and start is None:
-            start, total = i, 0
+            start, total, most = i, 0, 0
         if start is not None:
             if not window:
-                if total > most:
-                    best, most = (start, i), total
+                found.append((start, i, total, most))
                 start = None
             else:
-                total += len(lines[i])
-    return "\n".join(line for line in lines[best[0]:best[1]] if line)
+                total, most = total + len(lines[i]), max(most, window)
+    return found
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: its blocks in page order, joined by line feeds; empty if there is none."""
+    best: list[str] = []
+    for lines in regions_of(page or ""):
+        found = _stretches(lines)
+        longest = max(found, key=lambda s: s[2], default=None)
+        dense = [s for s in found if s[3] >= DENSE or s is longest]
+        text = [line for line in lines[dense[0][0]:dense[-1][1]] if line] if dense else []
+        if sum(map(len, text)) > sum(map(len, best)):
+            best = text
+    return "\n".join(best)
 
 
 def extracted(page: Column) -> Column:

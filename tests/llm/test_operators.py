@@ -281,6 +281,16 @@ def test_text_within_elements_named_like_furniture(names, element):
     assert html_text.main_text(page) == "The text of the page.\nIt goes on."
 
 
+@pytest.mark.parametrize("between", [
+    "<aside>Other</aside>", "<iframe src=x></iframe>", "<video src=x>No video</video>", "<svg><text>x</text></svg>",
+    "<button>Buy</button>", "<form><input>Search</form>", "</section><section>", "<nav>Pages</nav>"])
+def test_text_goes_on_after_what_stands_between(between):
+    # A page made up for the test.
+    blocks = [" ".join(random_words(i, 30)) for i in range(4)]
+    page = "<body><nav>Home</nav><section>" + between.join(f"<p>{b}</p>" for b in blocks) + "</section><footer>End</footer>"
+    assert html_text.main_text(page) == "\n".join(blocks)
+
+
 # ------------------------------------------------------------------ empty tables
 def test_empty_tables(rows, tmp_path):
     none = rows([])
