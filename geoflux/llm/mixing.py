@@ -3,7 +3,7 @@
 Every source gets a share of the words of the mix. A source that must give r times its words takes
 each of its documents floor(r) times for certain; the rest comes from a sample in which a document
 is included with odds p / (1 - p). Documents are ranked by random odds divided by those inclusion
-odds, and the first ones are taken until the source's words are reached.
+odds, and in that order all are taken that still fit into the source's words.
 """
 
 from __future__ import annotations
@@ -42,12 +42,45 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return sources.withColumn("target", aim.cast("double"))
 
 
+def _fitting(rows: DataFrame, key: str) -> DataFrame:
+    """Pick documents in ascending ``_order``, from 0 to 1, passing over those that no longer fit.
+
+    ``rows(_source, size, _order, _free, _room)``: ``_free`` rows may be picked, ``_room`` is their
+    source's number of words, of which the words picked are taken off. ``_picked`` is added. After each
+    round the open room is smaller than the document that ended it, so few rounds are needed.
+    """
+    rows = rows.withColumn("_picked", F.lit(False)).withColumn("_range", F.floor(F.col("_order") * RANGES).cast("int"))
+    columns, least = rows.columns, 0  # documents without words are picked in the first round only
+    while True:
+        fits = F.col("_free") & ~F.col("_picked") & (F.col("size") >= least) & (F.col("size") <= F.col("_room"))
+        rows = rows.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+        # Words of all earlier ranges of the source, then of earlier documents of the same range.
+        words = F.when(F.col("_fits"), F.col("size")).otherwise(0)
+        sums = rows.groupBy("_source", "_range").agg(F.sum(words).alias("_words"))
+        earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        sums = sums.select(F.col("_source").alias("_of"), F.col("_range").alias("_at"),
+                           F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"))
+        inside = Window.partitionBy("_source", "_range").orderBy("_order", key, "size").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumn("_inside", F.sum(words).over(inside))
+        rows = rows.join(sums, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at")))
+        new = F.col("_fits") & (F.col("_before") + F.col("_inside") <= F.col("_room"))
+        rows = storage.cut(rows.withColumn("_new", new).select(*columns, "_new"))
+        used = rows.where("_new").groupBy(F.col("_source").alias("_of")).agg(F.sum("size").alias("_used"))
+        rows = rows.join(used, F.col("_source").eqNullSafe(F.col("_of")), "left")
+        rows = rows.withColumn("_room", F.col("_room") - F.coalesce("_used", F.lit(0))).withColumn(
+            "_picked", F.col("_picked") | F.col("_new")).select(*columns)
+        least = 1
+        if rows.where("_free and not _picked and size > 0 and size <= _room").isEmpty():
+            return storage.cut(rows)
+
+
 def copies(documents: DataFrame, aims: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
     """``documents(key, source, size)`` with their source's size and target, and ``copies``.
 
-    ``aims`` has (source, source_size, target). Certain copies come first; the sample on top is the
-    shortest row of ranks that comes nearest to the target, and then the one document left that
-    closes the gap best, if any does. So a source misses its target by less than half a document.
+    ``aims`` has (source, source_size, target). Certain copies come first; the sample on top takes
+    documents by rank as long as they fit. If words are still open, the shortest document left comes in
+    for the last ones taken that it makes superfluous, if that brings the source nearer to its target.
     The same rows and ``seed`` give the same mix in any order and number of partitions. A source
     without words gives no copies.
     """
@@ -59,30 +92,17 @@ def copies(documents: DataFrame, aims: DataFrame, key: str = "doc_id", seed: int
     draw = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = draw / (1 - draw) / (F.col("_chance") / (1 - F.col("_chance")))
     rows = joined.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(draw))
-    rows = storage.cut(rows.withColumn("_range", F.floor(F.col("_rank") * RANGES).cast("int")))
-    # Words taken by all earlier ranges of the source, then by earlier documents of the same range.
-    sums = rows.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(F.col("_source").alias("_of"), F.col("_range").alias("_in"),
-                       F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_source", "_range").orderBy("_rank", key, "size").rowsBetween(
-        Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    rows = rows.join(sums, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_in")))
     quota = F.col("target") - F.col("_certain") * F.col("source_size")
-    end = F.col("_before") + F.col("_inside") + F.col("size")
-    rows = storage.cut(rows.withColumn("_gap", quota - end).withColumn("_in", (F.col("_gap") >= 0) & (F.col("_chance") > 0))
-                       .drop("_of", "_before", "_inside"))
-    # The document left that brings the source nearest to its target; it must bring it nearer.
-    gaps = rows.groupBy("_source").agg(F.min(F.when(F.col("_in"), F.col("_gap"))).alias("_least"),
-                                       F.first(quota).alias("_quota"))
-    gaps = gaps.select(F.col("_source").alias("_of"), F.coalesce("_least", "_quota").alias("_open"))
-    left = rows.where("not _in and size > 0 and _chance > 0").join(gaps, F.col("_source").eqNullSafe(F.col("_of")))
-    left = left.where(F.abs(F.col("_open") - F.col("size")) < F.col("_open"))
-    closing = left.groupBy("_of").agg(F.min(F.struct(
-        F.abs(F.col("_open") - F.col("size")).alias("miss"), F.col("_rank").alias("rank"), F.col(key).alias("id"))).alias("_last"))
-    rows = rows.join(closing, F.col("_source").eqNullSafe(F.col("_of")), "left")
-    taken = F.col("_in") | F.coalesce(F.col(f"_last.id") == F.col(key), F.lit(False))
+    rows = _fitting(storage.cut(rows.withColumn("_order", F.col("_rank")).withColumn("_free", F.col("_chance") > 0)
+                                .withColumn("_room", quota)), key)
+    left = rows.where("_free and not _picked and size > 0 and _room > 0").groupBy(F.col("_source").alias("_of")).agg(
+        F.min(F.struct("size", F.col("_rank").alias("rank"), F.col(key).alias("id"))).alias("_next"))
+    rows = rows.join(left, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of")
+    rows = rows.withColumnRenamed("_picked", "_in").withColumnRenamed("_room", "_open")
+    rows = _fitting(rows.withColumn("_order", 1 - F.col("_rank")).withColumn("_free", F.col("_in") & (F.col("size") > 0))
+                    .withColumn("_room", F.col("_next.size") - F.col("_open")), key)
+    nearer = F.coalesce(F.col("_room") < F.col("_open"), F.lit(False))
+    taken = F.when(nearer, (F.col("_in") & ~F.col("_picked")) | (F.col("_next.id") == F.col(key))).otherwise(F.col("_in"))
     return rows.select(*documents.columns, "source_size", "target",
                        (F.col("_certain") + taken.cast("int")).cast("int").alias("copies"))
 

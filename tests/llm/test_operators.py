@@ -89,6 +89,15 @@ def test_mix_meets_targets_and_limits(rows):
     assert got.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+def test_mix_with_one_very_long_document(spark):
+    sizes = [6000] + [40] * 100
+    data = [(1000 * s + i, f"s{s}", size) for s in range(12) for i, size in enumerate(sizes)]
+    aims = spark.createDataFrame([(f"s{s}", 10_000, 7500.0) for s in range(12)], "source string, source_size long, target double")
+    got = mixing.copies(spark.createDataFrame(data, "doc_id long, source string, size long"), aims).toPandas()
+    taken = (got.copies * got["size"]).groupby(got.source).sum()
+    assert len(got) == len(data) and (abs(taken - 7500) <= 20).all()
+
+
 def test_mix_of_odd_rows(odd):
     got = mixing.mix(odd, (3, 1, 2), share=1.5, most=2).toPandas().set_index("doc_id")
     assert len(got) == 9 and got["size"][1] == 0 and got["size"][5] == 30_000
