@@ -227,6 +227,20 @@ def test_shared_passages(rows):
     assert got == {(1, 100, 160, 4, 7), (4, 7, 67, 1, 100)}
 
 
+def test_edited_passages(rows):
+    # Pairs of documents whose passage of 50 to 60 words has one word changed in its middle.
+    data, want = [], set()
+    for i in range(100):
+        passage = random_words(1000 + i, 50 + i % 11)
+        edited = [*passage[:25], "changed", *passage[26:]]
+        data += [(2 * i, " ".join(random_words(2000 + i, 40) + passage + random_words(3000 + i, 40)), "en", "a"),
+                 (2 * i + 1, " ".join(random_words(4000 + i, 30) + edited + random_words(5000 + i, 50)), "en", "a")]
+        want |= {(2 * i, 40, 40 + len(passage), 2 * i + 1), (2 * i + 1, 30, 30 + len(passage), 2 * i)}
+    got = {(r.doc_id, r.other_id): r for r in passages.shared_passages(rows(data)).collect()}
+    whole = [w for w in want for r in [got.get((w[0], w[3]))] if r and r.start <= w[1] and r.end >= w[2]]
+    assert len(got) == len(whole) >= 0.98 * len(want)
+
+
 # ------------------------------------------------------------------ licences and pages
 def test_license_notices(rows):
     # Plain lines are made up; the notices are usual ones.
