@@ -241,6 +241,16 @@ def test_edited_passages(rows):
     assert len(got) == len(whole) >= 0.98 * len(want)
 
 
+def test_passages_that_others_quote_in_part(rows):
+    data = []
+    for i in range(0, 400, 10):  # the first and the last document have one word less than the two between
+        passage = random_words(1000 + i, 50)
+        for k, part in ((1, passage[:49]), (5, passage), (6, passage), (9, passage[1:])):
+            data.append((i + k, " ".join(random_words(9000 + i + k, 40) + part + random_words(5000 + i + k, 40)), "en", "a"))
+    got = {(r.doc_id, r.other_id) for r in passages.shared_passages(rows(data)).collect()}
+    assert got >= {(i + a, i + b) for i in range(0, 400, 10) for a, b in ((5, 6), (6, 5))}
+
+
 # ------------------------------------------------------------------ licences and pages
 def test_license_notices(rows):
     # Plain lines are made up; the notices are usual ones.
