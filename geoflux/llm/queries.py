@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.llm import (exact_dedup, html_text, language_id, license_scan, mixing, near_dedup, packing, passages,
-                         storage, token_files, tokens)
+                         quality, storage, token_files, tokens, vector_codes)
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -82,3 +82,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     storage.prepare(spark)
     return (pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of 16 parts for all embeddings, and how much of the vectors they lose, by vector and by label."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    found, books = vector_codes.codes(vectors, parts=16, entries=64, rounds=2, scale=256, carried=("label",))
+    found = vector_codes.group_sums(found, "label", "error", "label_error")
+    return found.select("vec_id", "code", "error", "label_error",
+                        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled three quarters that are not held out."""
+    rows = documents(spark, root).select("doc_id", "text", (
+        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(rows.where("not held_out").join(labels, "doc_id"))
+    found = rows.select("doc_id", "held_out", quality.score(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
