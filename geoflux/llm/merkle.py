@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geoflux.llm import storage
 
 OWN = ":"
+PLANNED_LEVELS = 4  # joined in one plan on the way down; longer plans take the driver much memory
 
 
 def digest(text: Column) -> Column:
@@ -79,11 +80,13 @@ def _paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout:
     tops = tops.select("tree", F.lit(0).cast("long").alias("at"), "subroot", "path")
     if not levels:
         return leaves.join(tops, ["tree", "at"])
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         above = tops.withColumnRenamed("at", "_above")
-        kept = leaves.columns if level is levels[0] else ["tree", "at"]
+        kept = ["tree", "at"] if height else leaves.columns
         tops = level.withColumn("_above", F.floor(F.col("at") / fanout)).join(above, ["tree", "_above"]).select(
             *kept, "subroot", F.concat_ws(" ", "step", "path").alias("path"))
+        if height and height % PLANNED_LEVELS == 0:
+            tops = storage.cut(tops)
     return tops
 
 
