@@ -53,7 +53,7 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     found = nodes
     for shift in range(1, fanout):
         place = F.col("at").bitwiseXOR(F.lit(1)) if fanout == 2 else F.col("at") - slot + (slot + shift) % fanout
-        sibling = nodes.select("tree", F.col("at").alias("_place"), F.col("digest").alias(f"_sibling{shift}"))
+        sibling = nodes.select("tree", F.col("at").alias("_place"), F.col("digest").alias(f"_sibling{shift}")).hint("merge")
         found = found.withColumn("_place", place).join(sibling, ["tree", "_place"], "left").drop("_place")
     others = F.array(*[f"_sibling{shift}" for shift in range(1, fanout)])
     run = [F.when(slot == i, F.lit(OWN)).otherwise(F.coalesce(F.get(others, F.pmod(i - slot, F.lit(fanout)).cast("int") - 1),
@@ -81,7 +81,7 @@ def _paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout:
     if not levels:
         return leaves.join(tops, ["tree", "at"])
     for height, level in reversed(list(enumerate(levels))):
-        above = tops.withColumnRenamed("at", "_above")
+        above = tops.withColumnRenamed("at", "_above").hint("merge")
         kept = ["tree", "at"] if height else leaves.columns
         tops = level.withColumn("_above", F.floor(F.col("at") / fanout)).join(above, ["tree", "_above"]).select(
             *kept, "subroot", F.concat_ws(" ", "step", "path").alias("path"))
