@@ -24,8 +24,11 @@ from geoflux.operators import series as SE
 from geoflux.operators import spectral as SP
 from geoflux.plans import daily_curve as PD
 from geoflux.plans import disturbance as PDist
+from geoflux.plans import intake as PI
 from geoflux.plans import kindex as PK
 from geoflux.plans import linear_model as PL
+from geoflux.plans import minute_files as PM
+from geoflux.plans import storms as PS
 from geoflux.sinks import exports as EX
 from geoflux.sinks.store import Store
 from geoflux.sources import feeds as FD
@@ -560,6 +563,42 @@ def aurora_reports(spark, root):
     return FD.aurora_reports(_t(spark, root).aurora_responses)
 
 
+def news_archive(spark, root):
+    return FD.news_archive(new_store(spark, "news"), _t(spark, root).news_responses)
+
+
+def document_intake(spark, root):
+    """Counts per source and sender; the rejected documents themselves are written as table ``rejected_documents``."""
+    store = new_store(spark, "intake")
+    checked = store.materialize(PI.checked_documents(_t(spark, root)), "checked_documents")
+    checked.where("reason is not null").write.parquet(store.path("rejected_documents"))
+    return PI.document_intake(checked)
+
+
+# ------------------------------------------------------------------ storms, minute files and the completed archive
+def storm_report(spark, root):
+    t = _t(spark, root)
+    return PS.storm_report(FD.dst_hours(t.dst_pages), t.k_history, t.stations)
+
+
+def local_index_check(spark, root):
+    t = _t(spark, root)
+    return PS.local_index_check(t.disturbance_history, t.stations, FD.dst_hours(t.dst_pages))
+
+
+def minute_file_build(spark, root, out=None):
+    t = _t(spark, root)
+    store = new_store(spark, "minute-files")
+    rows = store.materialize(PM.minute_components(t.vector_samples, t.scalar_samples, _baseline(t)), "minutes")
+    PM.write_iaga_files(PM.iaga_documents(rows, t.stations), out or store.path("iaga"))
+    return rows
+
+
+def archive_gap_fill(spark, root):
+    t = _t(spark, root)
+    return PM.archive_gap_fill(new_store(spark, "archive"), t.minute_archive, _baseline(t), OF.iaga_folder_load(t.iaga_files))
+
+
 # ------------------------------------------------------------------ ingest and streams
 def vector_ingest(spark, root):
     from geoflux.sinks.ingest import vector_ingest as ingest
@@ -582,5 +621,5 @@ def decomposition_stream(spark, root):
 
 
 def k_index_hourly_stream(spark, root):
-    from geoflux.streaming import live
-    return live.k_index_hourly_stream(spark, _source(root), _t(spark, root), new_store(spark, "stream"))
+    from geoflux.streaming import live_k
+    return live_k.k_index_hourly_stream(spark, _source(root), _t(spark, root), new_store(spark, "stream"))

@@ -6,8 +6,8 @@ candidate curves through them (a periodic cubic spline, and least-squares
 polynomials of degree 3-8 in two bases) and keep the best-scoring one.
 
 Everything after the anchors works on 24- and 1,440-element arrays with
-built-in array functions, so each (station, day) is one row and the fits run
-inside the JVM with no Python worker.
+array functions and small matrix products, so each (station, day) is one row; the fits
+run on Arrow batches of such rows.
 """
 
 from __future__ import annotations
@@ -93,7 +93,13 @@ def sr_anchors(lookback: DataFrame, minutes: DataFrame) -> DataFrame:
     """
     ok = lookback.where(F.col("status") == "ok").select(
         "station", "day", F.explode("quiet_days").alias("qday"))
-    med, hourly = day_profiles(minutes, ok.select("station", F.col("qday").alias("day")))
+    return anchors_of_profiles(lookback, *day_profiles(minutes, ok.select("station", F.col("qday").alias("day"))))
+
+
+def anchors_of_profiles(lookback: DataFrame, med: DataFrame, hourly: DataFrame) -> DataFrame:
+    """``sr_anchors`` from the profiles of all quiet days (see ``day_profiles``)."""
+    ok = lookback.where(F.col("status") == "ok").select(
+        "station", "day", F.explode("quiet_days").alias("qday"))
     lvl = (ok.join(med.withColumnRenamed("day", "qday"), ["station", "qday"], "left")
            .groupBy("station", "day").agg(F.median("day_median").alias("level"),
                                           F.count(F.lit(1)).cast("int").alias("n_days")))

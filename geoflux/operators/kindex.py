@@ -154,6 +154,12 @@ def latest_k(k_table: DataFrame, n: int = 24) -> DataFrame:
                     "n_valid_h", "sr_run_id"))
 
 
+def newest_closes(k_rows: DataFrame) -> DataFrame:
+    """``station, close, k_est``: the latest row of each close, which is ``time_calc`` cut to the hour."""
+    return (k_rows.groupBy("station", F.date_trunc("hour", "time_calc").alias("close"))
+            .agg(F.max(F.struct("created_at", "k_est")).alias("r")).select("station", "close", "r.k_est"))
+
+
 def k_daily_summary(k_rows: DataFrame) -> DataFrame:
     """The eight three-hourly K values of each station and UTC day, in order, and their sum.
 
@@ -161,13 +167,11 @@ def k_daily_summary(k_rows: DataFrame) -> DataFrame:
     the day before. Hourly closes in between do not count; of rows computed again for a close, the
     latest does. A missing value is NULL, and then so is the sum.
     """
-    close = F.date_trunc("hour", "time_calc")
-    newest = (k_rows.where(F.hour(close) % 3 == 0).groupBy("station", close.alias("close"))
-              .agg(F.max(F.struct("created_at", "k_est")).alias("r")))
+    newest = newest_closes(k_rows).where(F.hour("close") % 3 == 0)
     begin = F.col("close") - F.expr("INTERVAL 3 HOURS")
     days = (newest.groupBy("station", F.to_date(begin).alias("day"))
             .agg(F.map_from_entries(F.collect_list(F.struct((F.hour(begin) / 3).cast("int").alias("place"),
-                                                            F.col("r.k_est").alias("k")))).alias("k")))
+                                                            F.col("k_est").alias("k")))).alias("k")))
     values = F.array(*[F.try_element_at("k", F.lit(i)) for i in range(8)]).cast("array<int>")
     days = days.select("station", "day", values.alias("k_values"))
     known = F.filter("k_values", lambda v: v.isNotNull())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 import pandas as pd
@@ -108,35 +107,45 @@ def sr_daily_build(store: Store, inputs: SrInputs, closes: DataFrame, force: boo
     """
     days = (closes.select("station", F.to_date("close").alias("day"), "close")
             .groupBy("station", "day").agg(F.min("close").alias("run_time")))
-    existing = (stored_runs(store).select("station", F.to_date("run_time").alias("day"),
-                                          F.pmod("run_id", F.lit(REVISIONS)).alias("rev"))
-                .groupBy("station", "day").agg(F.max("rev").alias("_rev")))
-    days = days.join(existing, ["station", "day"], "left")
     if not force:
-        days = days.where(F.col("_rev").isNull())
-    days = days.withColumn("revision", F.coalesce(F.col("_rev") + 1, F.lit(0)))
+        days = days.join(stored_runs(store).select("station", F.to_date("run_time").alias("day")).distinct(),
+                         ["station", "day"], "left_anti")
     days = store.materialize(days, "sr_days")
     if days.limit(1).count() == 0:
         # Every day already has its run: skip the history scan entirely.
         return store.read("sr_run").limit(0).join(store.read("sr_curve").limit(0), ["station", "run_id"])
-    stages = build_sr(inputs, days.select("station", "day"))
-    b = stages["build"].where(F.col("status") == "ok")
-    runs = days.join(b, ["station", "day"]).select(
-        run_id(F.col("station"), F.col("day"), F.col("revision")).alias("run_id"),
+    saved = save_runs(store, days, build_sr(inputs, days.select("station", "day"))["build"])
+    return (store.read("sr_run").join(saved.select("station", "run_id"), ["station", "run_id"], "left_semi")
+            .join(store.read("sr_curve"), ["station", "run_id"]))
+
+
+def save_runs(store: Store, days: DataFrame, build: DataFrame, only_changed: bool = False) -> DataFrame:
+    """Store the curves of ``build`` for ``days(station, day, run_time)`` as each day's next revision.
+
+    With ``only_changed``, curves that equal the day's current one to six decimals are left out. ``notes`` holds
+    the checksum they are told apart by. Returns the runs stored.
+    """
+    current = (stored_runs(store).groupBy("station", F.to_date("run_time").alias("day"))
+               .agg(F.max_by(F.struct(F.pmod("run_id", F.lit(REVISIONS)).alias("rev"), "notes"), "run_id").alias("_now")))
+    rounded = F.transform("sr_curve", lambda v: F.round(v, 6) + 0.0)
+    b = build.where(F.col("status") == "ok").withColumn(
+        "notes", F.hex(F.xxhash64(rounded, "sr_start", "sr_end", "n_quiet", "months_used")))
+    runs = days.select("station", "day", "run_time").join(b, ["station", "day"]).join(current, ["station", "day"], "left")
+    if only_changed:
+        runs = runs.where(~F.col("notes").eqNullSafe(F.col("_now.notes")))
+    runs = runs.select(
+        run_id(F.col("station"), F.col("day"), F.coalesce(F.col("_now.rev") + 1, F.lit(0))).alias("run_id"),
         "station", "day", "run_time", "sr_start", "sr_end",
         F.col("n_quiet").alias("quiet_days_used"), F.col("months_used").alias("sr_months_used"),
-        F.lit(SOURCE).alias("source"), F.lit(None).cast("string").alias("notes"), "sr_curve")
-    staging = f"{store.root}/_staging/sr-{uuid.uuid4().hex}"
-    runs.write.parquet(staging)
-    staged = store.spark.read.parquet(staging)
+        F.lit(SOURCE).alias("source"), "notes", "sr_curve")
+    staged = store.materialize(runs, "sr_staged")
     replace_runs(store, "sr_curve", staged.select(
         "run_id", "station", F.posexplode("sr_curve").alias("minute_of_day", "sr_h")).select(
         "run_id", F.col("minute_of_day").cast("int"), "sr_h", "station"))
     replace_runs(store, "sr_run", staged.drop("sr_curve").select(
         "run_id", "day", "run_time", "sr_start", "sr_end", "quiet_days_used", "sr_months_used",
         "source", "notes", "station"))
-    return (store.read("sr_run").join(staged.select("station", "run_id"), ["station", "run_id"], "left_semi")
-            .join(store.read("sr_curve"), ["station", "run_id"]))
+    return staged.drop("sr_curve")
 
 
 def replace_runs(store: Store, name: str, rows: DataFrame) -> None:

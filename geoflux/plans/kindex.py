@@ -17,10 +17,16 @@ def compute_k(store: Store, tables, closes: DataFrame, force_sr: bool = False,
     first, last = close_range if close_range else (None, None)
     inputs = inputs or SrInputs(tables, store=store, first=first, last=last)
     sr_daily_build(store, inputs, closes, force=force_sr)
+    return k_of_closes(store, tables, closes, inputs.baseline, close_range, use_hampel)
+
+
+def k_of_closes(store: Store, tables, closes: DataFrame, baseline: DataFrame, close_range=None,
+                use_hampel: bool = True, vector: DataFrame | None = None) -> DataFrame:
+    """K rows with status for ``closes``, with the SR runs that are stored; ``vector`` may hold the samples needed."""
+    first, last = close_range if close_range else (None, None)
     close_runs = run_for_day(closes, stored_runs(store))
-    baseline = inputs.baseline
-    windows = K.window_minutes(closes, tables.vector_samples, tables.minute_archive, tables.stations,
-                               baseline, use_hampel=use_hampel, first_close=first, last_close=last)
+    windows = K.window_minutes(closes, tables.vector_samples if vector is None else vector, tables.minute_archive,
+                               tables.stations, baseline, use_hampel=use_hampel, first_close=first, last_close=last)
     resid = K.sr_residual(windows, close_runs, store.read("sr_curve"))
     kr = K.k_range(closes, resid, close_runs)
     ks = K.k_scale(kr, tables.stations)

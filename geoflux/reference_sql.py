@@ -487,3 +487,48 @@ WHERE (station, CAST(minute AS DATE)) IN (SELECT (station, day) FROM qd WHERE ra
 """
 
 QUERIES.update({"quiet_day_samples": QUIET_DAY_SAMPLES})
+
+
+# Hours at -50 nT or below that are at most 24 hours apart are one storm.
+STORM_REPORT = r"""
+WITH lines AS (SELECT fetch_id, fetched_at, year, month, unnest(string_split_regex(html, '\r?\n')) AS line FROM dst_pages),
+     cells AS (SELECT *, unnest(range(24)) AS hour FROM lines WHERE regexp_matches(left(line, 2), '^( [0-9]|[0-9][0-9]|[0-9] )$')),
+     fields AS (SELECT fetch_id, fetched_at, hour, TRY_CAST(trim(substr(line, CAST(4 + 4 * hour + hour // 8 AS INTEGER), 4)) AS INTEGER) AS dst,
+                       TRY_CAST(year || '-' || lpad(month::VARCHAR, 2, '0') || '-' || lpad(trim(left(line, 2)), 2, '0') AS DATE) AS day FROM cells),
+     hours AS (SELECT day + to_hours(hour) AS time, arg_max(dst, (fetched_at, fetch_id)) AS dst FROM fields
+               WHERE day IS NOT NULL AND abs(dst) < 9000 GROUP BY 1),
+     low AS (SELECT *, CASE WHEN time - lag(time) OVER (ORDER BY time) <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS first FROM hours WHERE dst <= -50),
+     numbered AS (SELECT *, sum(first) OVER (ORDER BY time) AS storm FROM low),
+     storms AS (SELECT min(time) AS storm_start, max(time) AS storm_end, arg_min(time, (dst, time)) AS peak, min(dst) AS min_dst,
+                       count(*) AS n_hours FROM numbered GROUP BY storm),
+     k AS (SELECT station, date_trunc('hour', time_calc) AS c, arg_max(coalesce(k_est, -1), (created_at, coalesce(k_est, -1))) AS k_est
+           FROM k_history GROUP BY 1, 2)
+SELECT storm_start, storm_end, peak, min_dst, n_hours, s.station,
+       (SELECT nullif(max(k_est), -1) FROM k WHERE k.station = s.station AND c > storm_start AND c < storm_end + INTERVAL 4 HOURS) AS k_max
+FROM storms, (SELECT station FROM stations) s
+"""
+
+MINUTE_FILES = f"""WITH {_STATION_BASELINE},
+     grid AS (SELECT station, date_trunc('minute', time) AS t, avg(x) AS x, avg(y) AS y, avg(z) AS z FROM vector_samples
+              WHERE time >= '2000-01-01' AND time < '2100-01-01' AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)
+                AND abs(x) < 99999 AND abs(y) < 99999 AND abs(z) < 99999 GROUP BY 1, 2 HAVING count(*) >= 20),
+     scalar AS (SELECT station, date_trunc('minute', time) AS t, avg(f) AS f FROM scalar_samples
+                WHERE NOT isnan(f) AND abs(f) < 99999 GROUP BY 1, 2),
+     field AS (SELECT station, t, h0 + x AS h, radians((d0_min + y) / 60) AS d, z0 + z AS z FROM grid JOIN sb USING (station)
+               WHERE h0 IS NOT NULL AND d0_min IS NOT NULL AND z0 IS NOT NULL),
+     days AS (SELECT DISTINCT station, date_trunc('day', t) AS day FROM field),
+     minutes AS (SELECT station, day + to_minutes(m) AS t FROM days, range(1440) r(m))
+SELECT station, t, dayofyear(t), h * cos(d), h * sin(d), z, sqrt(h * h + z * z) - f
+FROM minutes LEFT JOIN field USING (station, t) LEFT JOIN scalar USING (station, t)
+"""
+
+# The first copy is that of the earliest response, then the smallest fetch_id and position.
+NEWS_ARCHIVE = _news_chain() + """, copies AS (SELECT k.*, r.fetched_at FROM kept k JOIN news_responses r USING (fetch_id)),
+     first AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id, pos) AS place FROM copies)
+SELECT f.url, f.title, f.summary, f.source, f.date, t.tag, c.first_seen, c.last_seen, c.n
+FROM first f JOIN tagged t ON t.fetch_id = f.fetch_id AND t.pos = f.pos
+JOIN (SELECT url, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(DISTINCT fetch_id) AS n FROM copies GROUP BY url) c
+  ON c.url = f.url WHERE f.place = 1
+"""
+
+QUERIES.update({"storm_report": STORM_REPORT, "minute_file_build": MINUTE_FILES, "news_archive": NEWS_ARCHIVE})

@@ -69,7 +69,8 @@ DISTURBANCE = T.StructType([
 ])
 
 PARTITIONS = {"k_index": ["station", "day"], "disturbance": ["station", "day"],
-              "sr_run": ["station"], "sr_curve": ["station"]}
+              "sr_run": ["station"], "sr_curve": ["station"], "live_days": ["station"],
+              "filled_archive": ["station", "month"], "news_copies": ["share"], "news_archive": ["share"]}
 SCHEMAS = {"k_index": K_INDEX, "disturbance": DISTURBANCE, "sr_run": SR_RUN, "sr_curve": SR_CURVE}
 
 
@@ -130,7 +131,7 @@ class Store:
         the full contents of those partitions.
         """
         parts = PARTITIONS[name]
-        old = self.read(name).join(updates.select(*parts).distinct(), parts, "left_semi")
+        old = self.read(name, None if name in SCHEMAS else updates.schema).join(updates.select(*parts).distinct(), parts, "left_semi")
         self.overwrite_partitions(name, combine(old, updates))
 
 

@@ -90,13 +90,18 @@ def station_baseline(baseline_files: DataFrame, first_doy: int = 310, last_doy:
 
 
 # ---------------------------------------------------------------- IAGA-2002
+def delivered_iaga_files(iaga_files: DataFrame) -> DataFrame:
+    """The files lying directly in ``iaga/<CODE>/`` whose name ends in ``.min``, any case."""
+    return iaga_files.where(F.col("path").rlike(r"(?:^|/)iaga/[^/]+/[^/]+\.[mM][iI][nN]$"))
+
+
 def iaga_folder_load(iaga_files: DataFrame) -> DataFrame:
     """Rows of IAGA-2002 minute files lying directly in ``iaga/<CODE>/`` (``.min``, any case).
 
     The first line starting with ``DATE`` names the columns; files without it
     are skipped. Columns are matched by the letter after the station code.
     """
-    files = iaga_files.where(F.col("path").rlike(r"(?:^|/)iaga/[^/]+/[^/]+\.[mM][iI][nN]$")).select(
+    files = delivered_iaga_files(iaga_files).select(
         "path",
         F.regexp_extract("path", r"(?:^|/)iaga/([^/]+)/[^/]+$", 1).alias("station"),
         F.split("content", "\n").alias("lines"),
@@ -187,11 +192,6 @@ def model_json_load(model_files: DataFrame) -> DataFrame:
     )
 
 
-def model_json_rejects(model_files: DataFrame) -> DataFrame:
-    """Documents that are not one JSON object (truncated, empty, arrays...)."""
-    return _model_docs(model_files).where(~F.col("is_object")).select("path")
-
-
 def latest_model(models: DataFrame) -> DataFrame:
     """The current model per station: greatest model date, ties to the greatest path."""
     best = models.where(F.col("model_date").isNotNull() & F.col("station").isNotNull()).groupBy("station").agg(

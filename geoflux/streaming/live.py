@@ -18,10 +18,8 @@ from pyspark.sql import types as T
 from geoflux.operators import spectral as SP
 from geoflux.operators.field import apply_baseline, linear_model_residual
 from geoflux.operators.grid import number_rows
-from geoflux.plans.daily_curve import SrInputs
-from geoflux.plans.kindex import compute_k
 from geoflux.session import ship_package
-from geoflux.sinks.store import Store, update_decomposition_rows, upsert_k_rows, upsert_minute_residual
+from geoflux.sinks.store import Store, update_decomposition_rows, upsert_minute_residual
 from geoflux.sources.observatory_files import latest_model, model_json_load, station_baseline
 from geoflux.tables import VECTOR_SAMPLES
 
@@ -42,7 +40,7 @@ def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return r.parquet(path)
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
+def run_stream(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     q = w.start()
@@ -100,7 +98,7 @@ def _freeze(store: Store, df: DataFrame, name: str) -> DataFrame:
 def minute_residual_stream(spark: SparkSession, source_path: str, tables, store: Store,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the live minute-residual job until the source is consumed; returns the disturbance table."""
-    _run(sample_stream(spark, source_path, max_files_per_trigger), residual_batch_fn(store, tables),
+    run_stream(sample_stream(spark, source_path, max_files_per_trigger), residual_batch_fn(store, tables),
          f"{store.root}/_checkpoints/minute_residual")
     return store.read("disturbance").select("station", "minute", "e_avg", "sq", "sc", "dist", "dlat")
 
@@ -183,58 +181,5 @@ def decomposition_stream(spark: SparkSession, source_path: str, tables, store: S
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Live residuals plus, for each newly closed minute, its own trailing decomposition."""
     fn = residual_batch_fn(store, tables, on_new_minutes=decomposition_batch_fn(store, tables))
-    _run(sample_stream(spark, source_path, max_files_per_trigger), fn, f"{store.root}/_checkpoints/decomposition")
+    run_stream(sample_stream(spark, source_path, max_files_per_trigger), fn, f"{store.root}/_checkpoints/decomposition")
     return store.read("disturbance").select("station", "minute", "e_avg", "sq", "sc", "dist", "dlat")
-
-
-# ------------------------------------------------------------------ hourly K
-class _StreamTables:
-    """Input tables with the vector samples replaced by the samples stored so far."""
-
-    def __init__(self, tables, samples: DataFrame):
-        self._t = tables
-        self.vector_samples = samples
-
-    def __getattr__(self, name):
-        return getattr(self._t, name)
-
-
-def k_hourly_batch_fn(store: Store, tables):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(store, "samples", batch, batch_id)
-        samples = _read_batches(store, "samples").drop("batch_id")
-        mine = _read_batches(store, "samples").where(F.col("batch_id") == batch_id).where(F.col("time").isNotNull())
-        # Per-station progress: greatest sample time before and after this batch.
-        prog_now = samples.where(F.col("time").isNotNull()).groupBy("station").agg(F.max("time").alias("max_t"))
-        prog_before = (_read_batches(store, "samples").where(F.col("batch_id") < batch_id)
-                       .where(F.col("time").isNotNull()).groupBy("station").agg(F.max("time").alias("old_t")))
-        prog = prog_now.join(prog_before, "station", "left")
-        # Closes touched by this batch's samples, and closes that became due with it.
-        touched = mine.select("station", F.date_trunc("minute", "time").alias("_m")).distinct().select(
-            "station", F.explode(F.sequence(F.date_trunc("hour", F.col("_m") + F.expr("INTERVAL 59 MINUTES")),
-                                            F.date_trunc("hour", F.col("_m") + F.expr("INTERVAL 179 MINUTES")),
-                                            F.expr("INTERVAL 1 HOUR"))).alias("close"))
-        newly = prog.where(F.col("old_t").isNotNull()).select(
-            "station", F.explode(F.sequence(F.date_trunc("hour", F.col("old_t") - F.expr("INTERVAL 1 MINUTE")),
-                                            F.date_trunc("hour", F.col("max_t") - F.expr("INTERVAL 1 MINUTE")),
-                                            F.expr("INTERVAL 1 HOUR"))).alias("close"))
-        cand = touched.unionByName(newly).distinct().join(prog, "station").where(
-            F.col("close") + F.expr("INTERVAL 1 MINUTE") <= F.col("max_t")).select("station", "close")
-        cand = _freeze(store, cand, f"closes-{batch_id}")
-        span = cand.agg(F.min("close").alias("a"), F.max("close").alias("b")).collect()[0]
-        if span.a is None:
-            return
-        st = _StreamTables(tables, samples)
-        rows = compute_k(store, st, cand, force_sr=False, close_range=(span.a, span.b))
-        upsert_k_rows(store, rows.where(F.col("status") == "ok"))
-
-    return run
-
-
-def k_index_hourly_stream(spark: SparkSession, source_path: str, tables, store: Store,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly K over the trailing three hours at every station, kept in the K table."""
-    _run(sample_stream(spark, source_path, max_files_per_trigger), k_hourly_batch_fn(store, tables),
-         f"{store.root}/_checkpoints/k_hourly")
-    from geoflux.plans.kindex import k_table
-    return k_table(store).drop("created_at")

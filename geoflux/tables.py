@@ -82,6 +82,12 @@ K_HISTORY = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+DISTURBANCE_HISTORY = T.StructType([
+    T.StructField("station", T.StringType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("e_avg", T.DoubleType()),
+])
+
 SCHEMAS = {
     "vector_samples": VECTOR_SAMPLES,
     "scalar_samples": SCALAR_SAMPLES,
@@ -94,6 +100,7 @@ SCHEMAS = {
     "news_responses": NEWS_RESPONSES,
     "aurora_responses": AURORA_RESPONSES,
     "k_history": K_HISTORY,
+    "disturbance_history": DISTURBANCE_HISTORY,
 }
 
 

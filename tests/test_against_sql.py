@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoflux import jobs
 from geoflux import reference_sql as R
 
-TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations", "dst_pages", "news_responses", "aurora_responses", "baseline_files", "model_files"]
+TABLES = ["vector_samples", "scalar_samples", "minute_archive", "stations", "dst_pages", "news_responses", "aurora_responses", "baseline_files", "model_files", "k_history"]
 
 
 def _duck(root):
@@ -38,7 +38,7 @@ def _rows(rows):
 @pytest.mark.parametrize("name", sorted(R.QUERIES))
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
-    if name == "dst_pages_parse" and not os.path.exists(f"{root}/dst_pages.parquet"):
+    if name in ("dst_pages_parse", "storm_report") and not os.path.exists(f"{root}/dst_pages.parquet"):
         pytest.skip("no saved Dst pages in this folder")
     df = getattr(jobs, name)(spark, root)
     got = _rows(df.collect())
