@@ -111,6 +111,12 @@ class Store:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def once(self, df: DataFrame, name: str) -> DataFrame:
+        """The frame stored under ``name``; ``df`` is computed only if no earlier attempt has finished writing it."""
+        if not self.exists(f"{name}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").partitionBy(*PARTITIONS.get(name, [])).parquet(self.path(name))
 

@@ -1,7 +1,7 @@
 """Live jobs over a stream of variometer samples.
 
 Each job reads the sample table as a file stream with the declared schema and
-does its work in ``foreachBatch``. Every write is keyed by the micro-batch id
+writes in ``foreachBatch``. Every write is keyed by the micro-batch id
 or is a merge on the table key, so a batch replayed after a failure (Spark
 re-runs the last uncommitted batch on restart from the checkpoint) leaves the
 same tables: no row is lost or counted twice.
@@ -9,6 +9,8 @@ same tables: no row is lost or counted twice.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,8 @@ def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return r.parquet(path)
 
 
-def run_stream(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def run_stream(stream: DataFrame, fn, checkpoint: str, available_now: bool = True, output: str = "append"):
+    w = stream.writeStream.outputMode(output).foreachBatch(fn).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     q = w.start()
     if available_now:
@@ -49,58 +51,59 @@ def run_stream(stream: DataFrame, fn, checkpoint: str, available_now: bool = Tru
     return q
 
 
-def _write_batch(store: Store, name: str, df: DataFrame, batch_id: int) -> None:
-    """Replace this batch's slice of table ``name`` (idempotent on replay)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.path(name)))
-
+# ------------------------------------------------------------------ minute residuals
+def minute_means(samples: DataFrame, tables, store: Store) -> DataFrame:
+    """Running ``station, minute, e_avg`` of a sample stream.
 
-def _read_batches(store: Store, name: str) -> DataFrame:
-    return store.spark.read.parquet(store.path(name))
+    Spark keeps the sum and number of every minute as keyed state in the checkpoint. A batch reads and writes the
+    state of its own minutes only, and samples count however late they are, so no watermark drops state.
+    """
+    baseline = store.materialize(station_baseline(tables.baseline_files), "baseline")
+    model = store.materialize(latest_model(model_json_load(tables.model_files)), "model")
+    e = linear_model_residual(apply_baseline(samples, baseline), model).where(F.col("e").isNotNull())
+    return e.groupBy("station", F.date_trunc("minute", "time").alias("minute")).agg(F.avg("e").alias("e_avg"))
 
 
-# ------------------------------------------------------------------ minute residuals
-def residual_batch_fn(store: Store, tables, on_new_minutes=None):
+def residual_batch_fn(store: Store, on_new_minutes=None):
     """The ``foreachBatch`` body that keeps ``disturbance.e_avg`` current."""
-    baseline = station_baseline(tables.baseline_files)
-    model = latest_model(model_json_load(tables.model_files))
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        e = linear_model_residual(apply_baseline(batch, baseline), model).where(F.col("e").isNotNull())
-        part = e.groupBy("station", F.date_trunc("minute", "time").alias("minute")).agg(
-            F.sum("e").alias("s"), F.count(F.lit(1)).alias("n"))
-        _write_batch(store, "residual_partials", part, batch_id)
-        mine = _read_batches(store, "residual_partials").where(F.col("batch_id") == batch_id).select(
-            "station", "minute").distinct()
-        totals = (_read_batches(store, "residual_partials").join(mine, ["station", "minute"], "left_semi")
-                  .groupBy("station", "minute").agg((F.sum("s") / F.sum("n")).alias("e_avg")))
-        new_keys = None
+        batch = store.materialize(batch, "minute_means")
+        new = None if on_new_minutes is None else _new_minutes(store, batch, batch_id)
+        upsert_minute_residual(store, batch)
         if on_new_minutes is not None:
-            # A minute is open until a batch has brought a later one. This depends on earlier batches
-            # alone, so a batch that is run again after a stop finds the same minutes.
-            earlier = _read_batches(store, "residual_partials").where(F.col("batch_id") < batch_id)
-            newest = earlier.groupBy("station").agg(F.max("minute").alias("_newest"))
-            closed = earlier.join(newest, "station").where(F.col("minute") < F.col("_newest"))
-            new_keys = _freeze(store, mine.join(closed, ["station", "minute"], "left_anti"), f"new-{batch_id}")
-        upsert_minute_residual(store, totals)
-        if on_new_minutes is not None:
-            on_new_minutes(new_keys, batch_id)
+            on_new_minutes(new, batch_id)
 
     return run
 
 
-def _freeze(store: Store, df: DataFrame, name: str) -> DataFrame:
-    path = f"{store.root}/_stream/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+def _new_minutes(store: Store, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's minutes that were not closed before it: those without a row, and the station's newest one.
+
+    A minute is open until a batch has brought a later one. Both the newest minutes and the result are kept by
+    batch, so a batch that is run again after a stop finds what its first attempt found.
+    """
+    earlier = f"_stream/newest-{batch_id - 1}"
+    newest = (store.spark.read.parquet(store.path(earlier)) if store.exists(earlier)
+              else store.read("disturbance").groupBy("station").agg(F.max("minute").alias("newest")))
+    store.once(newest.unionByName(batch.select("station", F.col("minute").alias("newest")))
+               .groupBy("station").agg(F.max("newest").alias("newest")), f"_stream/newest-{batch_id}")
+    days = batch.select("station", F.to_date("minute").alias("day")).distinct()
+    held = store.read("disturbance").join(days, ["station", "day"], "left_semi").select("station", "minute")
+    closed = held.join(newest, "station").where(F.col("minute") < F.col("newest")).select("station", "minute")
+    return store.once(batch.select("station", "minute").join(closed, ["station", "minute"], "left_anti"), f"_stream/new-{batch_id}")
+
+
+def _run_minutes(spark: SparkSession, source_path: str, tables, store: Store, name: str, on_new_minutes,
+                 max_files_per_trigger: int | None) -> DataFrame:
+    means = minute_means(sample_stream(spark, source_path, max_files_per_trigger), tables, store)
+    run_stream(means, residual_batch_fn(store, on_new_minutes), f"{store.root}/_checkpoints/{name}", output="update")
+    return store.read("disturbance").select("station", "minute", "e_avg", "sq", "sc", "dist", "dlat")
 
 
 def minute_residual_stream(spark: SparkSession, source_path: str, tables, store: Store,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the live minute-residual job until the source is consumed; returns the disturbance table."""
-    run_stream(sample_stream(spark, source_path, max_files_per_trigger), residual_batch_fn(store, tables),
-         f"{store.root}/_checkpoints/minute_residual")
-    return store.read("disturbance").select("station", "minute", "e_avg", "sq", "sc", "dist", "dlat")
+    return _run_minutes(spark, source_path, tables, store, "minute_residual", None, max_files_per_trigger)
 
 
 # ------------------------------------------------------------------ live decomposition
@@ -122,26 +125,31 @@ def _filled(minutes: np.ndarray, values: np.ndarray, limit: int = 120) -> tuple[
     return values[before] + slope[before] * step, places
 
 
+@lru_cache(maxsize=4)
+def last_point_weights(n: int) -> np.ndarray:
+    """What each of ``n`` equally spaced values adds to Sq and SC at the last one (two rows).
+
+    Both are band filters, that is sums over the series with weights that depend on the distance only, so one
+    transform for each length replaces one for each minute.
+    """
+    bins = np.arange(n // 2 + 1)
+    low = ((bins <= n // SP.SECULAR_PERIOD_MINUTES) & (2 * bins < n)) | (bins == 0)
+    return np.stack([np.fft.irfft(keep.astype(float), n=n)[::-1] for keep in (SP.selected_bins(n), low)])
+
+
 def _live_points(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sq and SC of each new minute, at the end of the ``LIVE_ROWS`` rows that lead to it."""
     pdf = pdf.sort_values("minute").reset_index(drop=True)
     values, places = _filled(pdf["epoch_minute"].to_numpy(), pdf["e_avg"].to_numpy(dtype="float64"))
-    rows = []
-    for i in np.flatnonzero(pdf["is_new"].to_numpy(dtype=bool)):
-        lo = max(0, i + 1 - LIVE_ROWS)
-        if i + 1 - lo < SP.MIN_POINTS:
-            continue
-        v = values[places[lo]:places[i] + 1]
-        n = len(v)
-        spec = np.fft.rfft(v)
-        sq = np.fft.irfft(np.where(SP.selected_bins(n), spec, 0), n=n)[-1]
-        low = np.zeros(spec.shape, dtype=bool)
-        low[: n // SP.SECULAR_PERIOD_MINUTES + 1] = True
-        low &= 2 * np.arange(spec.size) < n
-        low[0] = True
-        sc = np.fft.irfft(np.where(low, spec, 0), n=n)[-1]
-        rows.append((pdf["station"].iloc[i], pdf["minute"].iloc[i], float(sq), float(sc)))
-    return pd.DataFrame(rows, columns=["station", "minute", "sq", "sc"])
+    end = np.flatnonzero(pdf["is_new"].to_numpy(dtype=bool))
+    begin = np.maximum(0, end + 1 - LIVE_ROWS)
+    end, begin = end[end + 1 - begin >= SP.MIN_POINTS], begin[end + 1 - begin >= SP.MIN_POINTS]
+    size = places[end] - places[begin] + 1
+    found = np.empty((len(end), 2))
+    for i in np.argsort(size, kind="stable"):  # equal lengths share their weights
+        found[i] = last_point_weights(int(size[i])) @ values[places[begin[i]]:places[end[i]] + 1]
+    return pd.DataFrame({"station": pdf["station"].to_numpy()[end], "minute": pdf["minute"].to_numpy()[end],
+                         "sq": found[:, 0], "sc": found[:, 1]})
 
 
 def live_decomposition(disturbance: DataFrame, new_keys: DataFrame, block_rows: int = BACKLOG_ROWS) -> DataFrame:
@@ -180,6 +188,5 @@ def decomposition_batch_fn(store: Store, tables):
 def decomposition_stream(spark: SparkSession, source_path: str, tables, store: Store,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Live residuals plus, for each newly closed minute, its own trailing decomposition."""
-    fn = residual_batch_fn(store, tables, on_new_minutes=decomposition_batch_fn(store, tables))
-    run_stream(sample_stream(spark, source_path, max_files_per_trigger), fn, f"{store.root}/_checkpoints/decomposition")
-    return store.read("disturbance").select("station", "minute", "e_avg", "sq", "sc", "dist", "dlat")
+    return _run_minutes(spark, source_path, tables, store, "decomposition", decomposition_batch_fn(store, tables),
+                        max_files_per_trigger)

@@ -5,10 +5,12 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from geoflux import jobs
+from geoflux.operators import spectral
 from geoflux.sources.observatory_files import latest_model, model_json_load, station_baseline
 from geoflux.streaming import live
 from geoflux.tables import VECTOR_SAMPLES, Tables
@@ -81,3 +83,10 @@ def test_blocks_do_not_change_the_values(spark, arrivals):
                  for n in (10_000, 11))
     assert one.keys() == many.keys() and len(one) > 40
     assert all(np.allclose(one[m], many[m], atol=1e-9) for m in one)
+
+
+@pytest.mark.parametrize("n", [1440, 1441, 4000, 20_001])
+def test_last_point_weights_equal_the_whole_transform(n):
+    values = np.random.default_rng(n).normal(0, 30, n)
+    whole = spectral._decompose(pd.DataFrame({"station": "AAA", "minute": np.arange(n), "e": values, "filled": False}))
+    assert np.allclose(live.last_point_weights(n) @ values, whole[["sq", "sc"]].iloc[-1], atol=1e-9)
