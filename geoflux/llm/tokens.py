@@ -7,7 +7,8 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000  # a worker forgets its words and starts anew beyond this number
+CACHED_WORDS = 400_000  # a worker keeps up to twice as many: the latest ones, and those used lately
+SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,23 +28,60 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # Vocabularies of this kind mark the last token of a run of letters.
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids, word = np.array(found.ids, dtype="<u4"), np.array(found.word_ids, dtype=np.int64)
-            ends = np.searchsorted(word, np.arange(len(part) + 1))
-            data = ids.tobytes()
-            known.update((w, data[4 * a:4 * b]) for w, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist()))
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = {w for words in split for w in words if w not in known}
+        again = new & older.keys()
+        known.update((w, older[w]) for w in again)
+        self._learn(new - again)
         return [b"".join([known[w] for w in words]) for words in split]
 
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words: letters with signs after them from their two parts, others whole."""
+        known, parts, others = self.known, [], []
+        for w in words:
+            letters = w.rstrip(SIGNS)
+            if letters.isalpha():
+                parts.append((w, letters.lower() if letters.isascii() else letters, w[len(letters):]))
+            else:
+                others.append(w)
+        self._encode_whole(others)
+        self._encode_whole(list({sign for _, _, sign in parts if sign not in known}))
+        self._encode_letters(list({letters for _, letters, _ in parts if letters not in known}))
+        known.update((w, known[letters] + known[signs]) for w, letters, signs in parts)
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode runs of letters as one text, cut after the tokens that end a run."""
+        for start in range(0, len(words), 10_000):
+            part = words[start:start + 10_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != len(part):  # some letters are several runs once they are normalised
+                self._encode_whole(part)
+                continue
+            self._keep(part, ids, np.append(0, ends))
+
+    def _encode_whole(self, words: list[str]) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start:start + 10_000]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            word = np.array(found.word_ids, dtype=np.int64)
+            self._keep(part, np.array(found.ids, dtype="<u4"), np.searchsorted(word, np.arange(len(part) + 1)))
+
+    def _keep(self, words: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
+        data, cuts = ids.tobytes(), (4 * cuts).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
