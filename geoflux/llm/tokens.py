@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 400_000  # a worker keeps up to twice as many: the latest ones, and those used lately
+CACHED_WORDS = 200_000  # a worker keeps up to twice as many: the latest ones, and those used lately
 SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
 
 
