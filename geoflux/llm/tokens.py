@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 200_000  # a worker keeps up to twice as many: the latest ones, and those used lately
+CACHED_WORDS = 320_000  # a worker keeps up to twice as many: the latest ones, and those used lately
 SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
 
 
@@ -42,7 +42,7 @@ class WordEncoder:
         known, older = self.known, self.older
         new = {w for words in split for w in words if w not in known}
         again = new & older.keys()
-        known.update((w, older[w]) for w in again)
+        known.update((w, older.pop(w)) for w in again)
         self._learn(new - again)
         return [b"".join([known[w] for w in words]) for words in split]
 
