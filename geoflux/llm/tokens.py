@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 320_000  # a worker keeps up to twice as many: the latest ones, and those used lately
+CACHED_WORDS = 500_000  # a worker forgets its words and starts anew beyond this number
 SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
 
 
@@ -28,7 +28,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         # Vocabularies of this kind mark the last token of a run of letters.
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -37,13 +36,10 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        new = {w for words in split for w in words if w not in known}
-        again = new & older.keys()
-        known.update((w, older.pop(w)) for w in again)
-        self._learn(new - again)
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        self._learn({w for words in split for w in words if w not in known})
         return [b"".join([known[w] for w in words]) for words in split]
 
     def _learn(self, words: set[str]) -> None:
