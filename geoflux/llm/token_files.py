@@ -58,7 +58,7 @@ def write(documents: DataFrame, folder: str, tokenizer: str, length: int, end_id
     storage.prepare(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.encoder(tokenizer)
+        encoder = tokens.encoder(tokenizer, 400_000, keep_older=True)
         kind = np.uint16 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         schema = _schema(length, pa.from_numpy_dtype(kind))
         task = TaskContext.get()

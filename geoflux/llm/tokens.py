@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000  # a worker forgets its words and starts anew beyond this number
+CACHED_WORDS = 500_000  # of one worker
 SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
 
 
@@ -21,13 +21,18 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words in a row, so each different word is
     encoded once and looked up afterwards. Ids are bytes of little-endian unsigned 32-bit integers.
+
+    Beyond ``cached_words`` words, the encoder starts anew. With ``keep_older`` it still knows the words before
+    that until it is full again, which takes up to twice the memory and a third less time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS, keep_older: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.cached_words, self.keep_older = cached_words, keep_older
         vocabulary = self.tokenizer.get_vocab()
         # Vocabularies of this kind mark the last token of a run of letters.
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -36,10 +41,13 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        self._learn({w for words in split for w in words if w not in known})
+        if len(self.known) > self.cached_words:
+            self.known, self.older = {}, self.known if self.keep_older else {}
+        known, older = self.known, self.older
+        new = {w for words in split for w in words if w not in known}
+        again = new & older.keys()
+        known.update((w, older.pop(w)) for w in again)
+        self._learn(new - again)
         return [b"".join([known[w] for w in words]) for words in split]
 
     def _learn(self, words: set[str]) -> None:
@@ -80,6 +88,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, cached_words: int = CACHED_WORDS, keep_older: bool = False) -> WordEncoder:
     """One encoder per file and worker process."""
-    return WordEncoder(path)
+    return WordEncoder(path, cached_words, keep_older)
