@@ -28,7 +28,9 @@ from geoflux.plans import intake as PI
 from geoflux.plans import kindex as PK
 from geoflux.plans import linear_model as PL
 from geoflux.plans import minute_files as PM
+from geoflux.plans import record_checks as PR
 from geoflux.plans import storms as PS
+from geoflux.plans import yearbook as PY
 from geoflux.sinks import exports as EX
 from geoflux.sinks.store import Store
 from geoflux.sources import feeds as FD
@@ -599,6 +601,32 @@ def archive_gap_fill(spark, root):
     return PM.archive_gap_fill(new_store(spark, "archive"), t.minute_archive, _baseline(t), OF.iaga_folder_load(t.iaga_files))
 
 
+def network_disturbance_index(spark, root, max_lat=45):
+    t = _t(spark, root)
+    return PS.network_disturbance_index(t.disturbance_history, t.stations, FD.dst_hours(t.dst_pages), max_lat)
+
+
+# ------------------------------------------------------------------ checks of the records, monthly means
+def sensor_outages(spark, root, max_gap=60):
+    t = _t(spark, root)
+    return PR.sensor_outages(t.vector_samples, t.scalar_samples, max_gap)
+
+
+def source_offsets(spark, root):
+    t = _t(spark, root)
+    return PR.source_offsets(new_store(spark, "offsets"), t.minute_archive, t.vector_samples, OF.iaga_folder_load(t.iaga_files), _baseline(t))
+
+
+def k_history_check(spark, root):
+    return PR.k_history_check(new_store(spark, "k-check"), _t(spark, root))
+
+
+def monthly_means(spark, root):
+    t = _t(spark, root)
+    minutes = new_store(spark, "yearbook").materialize(_minutes(t), "minutes")
+    return PY.monthly_means(minutes, PY.declination_minutes(t.minute_archive, t.vector_samples, t.stations), _baseline(t))
+
+
 # ------------------------------------------------------------------ ingest and streams
 def vector_ingest(spark, root):
     from geoflux.sinks.ingest import vector_ingest as ingest

@@ -82,6 +82,12 @@ FILLED_ARCHIVE = T.StructType([
 ])
 
 
+def file_minutes(file_rows: DataFrame) -> DataFrame:
+    """``station, minute, h``: the mean of H in all delivered files, from their X and Y where they have no H."""
+    value = F.coalesce("h", F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y")))
+    return file_rows.groupBy("station", minute_start("time").alias("minute")).agg(F.avg(value).alias("h")).where("h is not null")
+
+
 def archive_gap_fill(store: Store, archive: DataFrame, baseline: DataFrame, file_rows: DataFrame) -> DataFrame:
     """Complete the minute archive from delivered minute files, and keep the result as a table with each value's source.
 
@@ -90,9 +96,7 @@ def archive_gap_fill(store: Store, archive: DataFrame, baseline: DataFrame, file
     """
     kept = scan_minute_archive(archive, baseline).where("h is not null").select(
         "station", "minute", "h", F.lit("archive").alias("source"))
-    value = F.coalesce("h", F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y")))
-    delivered = (file_rows.groupBy("station", minute_start("time").alias("minute")).agg(F.avg(value).alias("h"))
-                 .where("h is not null").withColumn("source", F.lit("file")))
+    delivered = file_minutes(file_rows).withColumn("source", F.lit("file"))
     new = kept.unionByName(delivered).withColumn("month", F.date_format("minute", "yyyy-MM"))
     keys = ["station", "minute", "month"]
     held = store.read("filled_archive", FILLED_ARCHIVE).select(*keys, F.col("h").alias("_h"), F.col("source").alias("_source"))

@@ -46,22 +46,36 @@ def storm_report(dst: DataFrame, k_rows: DataFrame, stations: DataFrame, thresho
         "storm_start", "storm_end", "peak", "min_dst", "n_hours", "station", "k_max")
 
 
-def local_hourly_index(history: DataFrame, stations: DataFrame) -> DataFrame:
-    """``station, time, index``: hourly means of the latitude-scaled disturbance, from stored minute residuals.
+def hourly_disturbance(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station, time, dist, index``: hourly means of the disturbance in nT and of its latitude-scaled value.
 
-    Minutes that were only filled in for the decomposition do not count. Stations with less than a day of values
-    or without a geomagnetic latitude are absent.
+    Both come from stored minute residuals. Minutes that were only filled in for the decomposition do not count.
+    Stations with less than a day of values or without a geomagnetic latitude are absent.
     """
     minutes = history.groupBy("station", minute_start("time").alias("minute")).agg(F.avg(valid("e_avg")).alias("e_avg"))
     known = stations.where("geomag_lat_deg is not null")
     series = SP.residual_series(minutes.join(known, "station", "left_semi"))
     dlat = SP.disturbance_dlat(SP.band_decomposition(series), known).where("not filled")
-    return dlat.groupBy("station", F.date_trunc("hour", "minute").alias("time")).agg(F.avg("dlat").alias("index"))
+    return dlat.groupBy("station", F.date_trunc("hour", "minute").alias("time")).agg(
+        F.avg("dist").alias("dist"), F.avg("dlat").alias("index"))
+
+
+def network_disturbance_index(history: DataFrame, stations: DataFrame, dst: DataFrame, max_lat: float = 45) -> DataFrame:
+    """An hourly ring-current index from all stations up to ``max_lat`` degrees of geomagnetic latitude, beside Dst.
+
+    The mean disturbance of the stations that have the hour is divided by the mean cosine of their latitudes. Nearer
+    to the poles, auroral currents prevail.
+    """
+    near = stations.where(F.abs("geomag_lat_deg") <= max_lat)
+    values = hourly_disturbance(history, near).join(near.select("station", "geomag_lat_deg"), "station")
+    index = values.groupBy("time").agg(F.count("*").cast("int").alias("n_stations"), (
+        F.avg("dist") / F.avg(F.cos(F.radians("geomag_lat_deg")))).alias("network_index"))
+    return index.join(dst.select("time", F.col("dst").cast("int").alias("dst")), "time", "left").withColumnRenamed("time", "hour")
 
 
 def local_index_check(history: DataFrame, stations: DataFrame, dst: DataFrame) -> DataFrame:
     """Error of each station's local index against Dst by month, over the hours that have both."""
-    both = local_hourly_index(history, stations).join(dst.select("time", F.col("dst").cast("double").alias("dst")), "time")
+    both = hourly_disturbance(history, stations).join(dst.select("time", F.col("dst").cast("double").alias("dst")), "time")
     error = F.col("index") - F.col("dst")
     varies = (F.min("index") < F.max("index")) & (F.min("dst") < F.max("dst"))
     return both.groupBy("station", F.trunc("time", "month").alias("month")).agg(

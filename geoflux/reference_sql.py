@@ -532,3 +532,36 @@ JOIN (SELECT url, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, c
 """
 
 QUERIES.update({"storm_report": STORM_REPORT, "minute_file_build": MINUTE_FILES, "news_archive": NEWS_ARCHIVE})
+
+# Times without a reading of an instrument for more than 60 seconds, up to the latest reading of all instruments.
+SENSOR_OUTAGES = """
+WITH every AS (SELECT station, 'vector' AS instrument, time, x AS v FROM vector_samples UNION ALL
+               SELECT station, 'scalar', time, f FROM scalar_samples),
+     samples AS (SELECT station, instrument, time, coalesce(NOT isnan(v) AND abs(v) < 99999, false) AS usable FROM every
+                 WHERE time >= '2000-01-01' AND time < '2100-01-01'),
+     latest AS (SELECT max(time) AS as_of FROM samples WHERE usable),
+     readings AS (SELECT DISTINCT station, instrument, time FROM samples WHERE usable),
+     pairs AS (SELECT *, lead(time) OVER (PARTITION BY station, instrument ORDER BY time) AS after FROM readings),
+     outages AS (SELECT *, epoch_us(coalesce(after, as_of)) - epoch_us(time) AS us FROM pairs, latest
+                 WHERE epoch_us(coalesce(after, as_of)) - epoch_us(time) > 60000000)
+SELECT o.station, o.instrument, o.time, o.after, o.us / 1e6, count(s.time)
+FROM outages o LEFT JOIN samples s ON s.station = o.station AND s.instrument = o.instrument AND s.time > o.time
+  AND (s.time < o.after OR (o.after IS NULL AND s.time <= o.as_of))
+GROUP BY ALL
+"""
+
+MONTHLY_MEANS = f"""WITH {_splice_minute_ctes()}, {_activity('spl')},
+     y AS (SELECT station, date_trunc('minute', time) AS minute, source, avg(y) AS y FROM (
+             SELECT a.station, time, 'archive' AS source, y FROM minute_archive a JOIN stations s USING (station) WHERE time < cutover UNION ALL
+             SELECT v.station, time, 'sensor', y FROM vector_samples v LEFT JOIN stations s USING (station) WHERE cutover IS NULL OR time >= cutover)
+           WHERE NOT isnan(y) AND abs(y) < 99999 GROUP BY 1, 2, 3),
+     means AS (SELECT station, CAST(minute AS DATE) AS day, avg(h) AS h, avg(y) AS y FROM spl LEFT JOIN y USING (station, minute, source)
+               WHERE h IS NOT NULL GROUP BY 1, 2),
+     wild AS (SELECT *, row_number() OVER (PARTITION BY station, month ORDER BY round(delta_h, 6) DESC, day) AS place FROM qd),
+     sets AS (SELECT *, 'all' AS day_set FROM wild UNION ALL SELECT *, 'quiet' FROM wild WHERE rank <= 5 UNION ALL
+              SELECT *, 'disturbed' FROM wild WHERE place <= 5)
+SELECT s.station, s.month, day_set, count(*), avg(h), (d0_min + avg(y)) / 60
+FROM sets s JOIN means USING (station, day) LEFT JOIN sb ON sb.station = s.station GROUP BY s.station, s.month, day_set, d0_min
+"""
+
+QUERIES.update({"sensor_outages": SENSOR_OUTAGES, "monthly_means": MONTHLY_MEANS})

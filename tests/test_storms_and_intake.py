@@ -65,7 +65,7 @@ def test_local_index_errors_by_month(spark):
     rows += [("BBB", T0 + dt.timedelta(minutes=m), 1.0) for m in range(1439)] + [("CCC", r[1], 1.0) for r in rows]
     history = spark.createDataFrame(rows + [("AAA", T0, float("nan")), ("AAA", T0, 99999.0)], "station string, time timestamp, e_avg double")
     stations = spark.createDataFrame([("AAA", 0.0), ("BBB", 0.0), ("CCC", None)], "station string, geomag_lat_deg double")
-    local = {r.time: r["index"] for r in storms.local_hourly_index(history, stations).collect()}
+    local = {r.time: r["index"] for r in storms.hourly_disturbance(history, stations).collect()}
     assert len(local) == 36
 
     def check(dst):
