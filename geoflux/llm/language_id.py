@@ -9,6 +9,7 @@ words of labelled documents.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,9 @@ CACHED_WORDS = 400_000  # a worker forgets its words and starts anew beyond this
 SMOOTHING = 2_000.0  # pieces of the mean of all languages added to each
 LONGEST = 24  # letters; longer words are scored in parts
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+# Fractions, circled numbers and the like count as word characters, but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, round trips and odd rows."""
 import os
+import time
 import zlib
 
 import numpy as np
@@ -116,6 +117,7 @@ def test_held_out_language_accuracy(rows):
     assert np.mean([a == b[2] for a, b in zip(names, data[120:])]) > 0.95
     assert all(0 <= s <= 1 for s in sure)
     assert model.predict([None, "", "12 ...", "x" * 100_000])[0][:3] == ["und"] * 3
+    assert model.predict(["½ ² ①", "Ⅳ_"])[0] == ["und", "und"]  # numbers of one character are no letters
 
 
 def test_forward_sums_all_segmentations():
@@ -324,6 +326,48 @@ def test_text_goes_on_after_what_stands_between(between):
     assert html_text.main_text(page) == "\n".join(blocks)
 
 
+def test_sidebar_with_many_items_that_are_never_closed():
+    # A page made up for the test.
+    page = f"<body><div class=sidebar><ul>{'<li>item' * 5000}</ul></div><article><p>The text.</article></body>"
+    assert html_text.main_text(page) == "The text."
+
+
+def test_text_around_an_inner_article():
+    # A page made up for the test; the inner article is longer than what stands around it.
+    inner = " ".join(random_words(1, 100))
+    page = f"<main><article><p>Before it.<article><p>{inner}</article><p>After it.</article></main>"
+    assert html_text.main_text(page) == f"Before it.\n{inner}\nAfter it."
+
+
+@pytest.mark.parametrize("tag", ["<p data-x=it's>", "<p title='a > b' x=\"'\">", "<p a = \"<p>\" b>", "<p title=5\">"])
+def test_quotes_open_values_only(tag):
+    assert html_text.main_text(f"{tag}They don't.</p><p>\"Never\" > 1") == "They don't.\n\"Never\" > 1"
+
+
+def test_the_curve_tells_menus_from_text():
+    # A page made up for the test, whose markup names neither its menus nor its text.
+    menu = "".join(f"<div><a href=x>{' '.join(random_words(i, 12))}</a></div>" for i in range(9))
+    blocks = [" ".join(random_words(i, 30)) for i in range(4)]
+    text = f"<h1><a href=x>A title</a></h1><p>{blocks[0]}<p>{blocks[1]}<p><a href=x>One line of links</a><p>{blocks[2]}<p>{blocks[3]}"
+    assert html_text.main_text(f"<body>{menu}{text}{menu}</body>") == "\n".join(["A title", *blocks[:2], "One line of links", *blocks[2:]])
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a ="', "<a ='\"", "<", "<li>x", "<!--", "&", "<b></i>", "<nav>x", "<button><div></p>", "<script>"])
+def test_broken_markup_takes_no_longer_than_other_text(part):
+    begin = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 20  # a second or two; reading it anew at each tag would take hours
+
+
+def test_page_texts_of_odd_rows(spark):
+    # Repeated rows, a column that nobody asked for, and pages without text.
+    pages = spark.createDataFrame([(1, "<p>One</p>", "x"), (1, "<p>One</p>", "x"), (2, None, "x"), (3, "", "x"), (4, "<nav>Menu</nav>", None)],
+                                  "page_id long, html string, text string")
+    got = pages.select("page_id", html_text.extracted(pages.html).alias("found")).collect()
+    assert sorted(map(tuple, got)) == [(1, "One"), (1, "One"), (2, ""), (3, ""), (4, "")]
+    assert pages.where("false").select(html_text.extracted(pages.html)).count() == 0
+
+
 # ------------------------------------------------------------------ empty tables
 def test_empty_tables(rows, tmp_path):
     none = rows([])
