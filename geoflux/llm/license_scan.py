@@ -21,6 +21,9 @@ from geoflux.llm import storage
 
 # Usual notices of each licence family.
 TEMPLATES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -28,6 +31,7 @@ TEMPLATES = {
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Use of this source code is governed by a BSD-style license.",
+        "Released under the BSD License.",
         "SPDX-License-Identifier: BSD-3-Clause"],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -35,6 +39,9 @@ TEMPLATES = {
     "cc-by-nc": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0."],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0."],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0."],
@@ -42,6 +49,13 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC"],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later"],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -56,6 +70,13 @@ TEMPLATES = {
     "reserved": ["All rights reserved."],  # the names and years around it are never the same
 }
 
+# Words, or two in a row, that tell a licence from others with the same wording. Where a template has one of its
+# family's, a notice must have one as well.
+NAMES = {"agpl": ["affero"], "apache": ["apache"], "bsd": ["bsd", "bsd-style"], "cc-by": ["attribution", "cc by"],
+         "cc-by-nc": ["attribution-noncommercial", "by-nc"], "cc-by-nd": ["attribution-noderivatives", "by-nd"],
+         "cc-by-sa": ["attribution-sharealike", "by-sa"], "gpl": ["gnu general"], "isc": ["isc"], "lgpl": ["lesser"],
+         "mit": ["mit"], "mpl": ["mozilla"]}
+
 FEATURES = 1 << 18
 TRAINING_DOCUMENTS = 150  # of the corpus, whose lines stand for text without a licence, about
 VARIANTS = 40  # made of each template
@@ -182,19 +203,24 @@ def _terms(words: np.ndarray) -> frozenset[int]:
 
 
 class Pattern:
-    """A template's words and word pairs, hashed."""
+    """A template's words and word pairs, hashed. One of ``names`` must be there if the template has any."""
 
-    def __init__(self, template: str):
+    def __init__(self, template: str, names: list[str] = ()):
         words = _words(template.encode())
         self.terms, self.pairs = _terms(words), frozenset(_pairs(words).tolist())
         # Two of three words say nothing, so such a template must be there whole.
         self.needed = self.terms if len(words) == 3 else frozenset()
+        hashed = [_words(n.encode()) for n in names]
+        hashed = frozenset(int(_pairs(w)[0] if len(w) == 2 else w[0]) for w in hashed)
+        self.names = hashed if hashed & self.terms else frozenset()
         # A notice has one of these: without any pair, only two words can be alike enough.
         self.marks = self.terms if len(words) == 2 else self.pairs
 
     def resemblance(self, own: frozenset[int]) -> float:
         """The share of the template's terms that are among ``own``."""
-        return len(own & self.terms) / len(self.terms) if self.needed <= own else 0.0
+        if not self.needed <= own or (self.names and self.names.isdisjoint(own)):
+            return 0.0
+        return len(own & self.terms) / len(self.terms)
 
 
 def _confirmed(words: np.ndarray, windows: Iterator[tuple[int, int, str, float]],
@@ -224,14 +250,14 @@ def notices(documents: DataFrame, key: str = "doc_id", text: str = "text", templ
             training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """(key, line, family, probability, resemblance, notice): every licence notice.
 
-    ``line`` is the one where the notice begins, counted from 0; ``notice`` has all its lines. About ``training_documents`` documents, picked by a hash of the key, are
-    brought to the driver to learn what lines without a licence look like; those that resemble a
-    template are left out. All paragraphs of all texts are then classified. Null and empty texts have no
+    ``line`` is the one where the notice begins, counted from 0; ``notice`` has all its lines. About
+    ``training_documents`` documents of under 100,000 bytes, picked by a hash of the key, are brought to the driver to
+    learn what lines without a licence look like; those that resemble a template are left out. All paragraphs of all texts are then classified. Null and empty texts have no
     notices; repeated rows each give theirs. Other columns are ignored.
     """
     storage.prepare(documents.sparkSession)
     templates = templates or TEMPLATES
-    patterns = {family: [Pattern(t) for t in texts] for family, texts in templates.items()}
+    patterns = {family: [Pattern(t, NAMES.get(family, ())) for t in texts] for family, texts in templates.items()}
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     drawn = (documents.select(F.xxhash64(key).alias("draw"), F.col(text).cast("binary").alias("text"))
              .where("text is not null and octet_length(text) < 100000"))

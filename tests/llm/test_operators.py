@@ -280,6 +280,22 @@ def test_a_notice_of_every_family(rows):
     assert got == {(100 + i, 2, family) for i, family in enumerate(sorted(stated))} | {(200, 0, "reserved")}
 
 
+def test_licences_with_the_same_wording(rows):
+    # Plain lines are made up; the notices are usual ones. The last three name licences that are not among the families.
+    stated = [("bsd", "Released under the BSD License."), ("isc", "Released under the ISC License."), ("mit", "Released under the MIT License."),
+              ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+              ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+              ("gpl", "This work is licensed under the GNU General Public License, version 2."),
+              ("cc-by-nd", "Licensed under CC BY-ND 4.0."), ("cc-by-nc", "Licensed under CC BY-NC 3.0."),
+              ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+              (None, "Released under the Zlib License."), (None, "Licensed under CC BY-NC-ND 4.0."),
+              (None, "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.")]
+    data = [(i, "\n".join(" ".join(random_words(100 * i + j, 12)) for j in range(8)), "en", "a") for i in range(60)]
+    data += [(100 + i, f"some text\n\n{text}", "en", "a") for i, (_, text) in enumerate(stated)]
+    got = {r.doc_id: r.family for r in license_scan.notices(rows(data)).collect()}
+    assert got == {100 + i: family for i, (family, _) in enumerate(stated) if family}
+
+
 def test_wrapped_notices(rows):
     # Plain lines are made up; the notices are usual ones, wrapped as in source files.
     data = [(i, "\n".join(" ".join(random_words(100 * i + j, 12)) for j in range(8)), "en", "a") for i in range(60)]
