@@ -2,8 +2,9 @@
 
 Every source gets a share of the words of the mix. A source that must give r times its words takes
 each of its documents floor(r) times for certain; the rest comes from a sample in which a document
-is included with odds p / (1 - p). Documents are ranked by random odds divided by those inclusion
-odds, and in that order all are taken that still fit into the source's words.
+is included with a probability p that grows with the square root of its length, so that the long documents,
+of which a corpus has few, are not lost from it. Documents are ranked by random odds divided by their inclusion
+odds p / (1 - p), and in that order all are taken that still fit into the source's words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoflux.llm import storage
 
+SUREST = 0.999  # highest inclusion probability in a sample
 RANGES = 1024  # shares of a source whose words are counted before one is searched document by document
 
 
@@ -87,10 +89,15 @@ def copies(documents: DataFrame, aims: DataFrame, key: str = "doc_id", seed: int
     aims = aims.withColumn("_ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                            .otherwise(0.0)).withColumn("_certain", F.floor("_ratio"))
     aims = aims.withColumn("_chance", F.col("_ratio") - F.col("_certain"))
-    joined = documents.join(aims.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    # Probabilities in proportion to ``pull``, scaled so that the words expected are those that the sample must give.
+    pull = F.sqrt(F.col("size") + 1)
+    pulls = documents.groupBy(F.col("source").alias("_source")).agg(F.sum(F.col("size") * pull).alias("_pulls"))
+    aims = aims.join(pulls, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    joined = documents.join(aims, F.col("source").eqNullSafe(F.col("_source")))
+    chance = F.least(F.lit(SUREST), F.col("_chance") * F.col("source_size") * pull / F.col("_pulls"))
     # Random odds over inclusion odds, as the share x / (1 + x) that lies between 0 and 1.
     draw = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = draw / (1 - draw) / (F.col("_chance") / (1 - F.col("_chance")))
+    odds = draw / (1 - draw) / (chance / (1 - chance))
     rows = joined.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(draw))
     quota = F.col("target") - F.col("_certain") * F.col("source_size")
     rows = _fitting(storage.cut(rows.withColumn("_order", F.col("_rank")).withColumn("_free", F.col("_chance") > 0)

@@ -99,6 +99,20 @@ def test_mix_with_one_very_long_document(spark):
     assert len(got) == len(data) and (abs(taken - 7500) <= 20).all()
 
 
+def test_documents_are_drawn_by_their_inclusion_odds(spark):
+    # Half of the words of 2,000 short and 2,000 long documents; the probabilities go by the root of the length.
+    data = [(i, "s", 160 if i % 2 else 10) for i in range(4000)]
+    words = sum(size for _, _, size in data)
+    aims = spark.createDataFrame([("s", words, words / 2)], "source string, source_size long, target double")
+    got = mixing.copies(spark.createDataFrame(data, "doc_id long, source string, size long"), aims).toPandas()
+    pull = np.sqrt(got["size"] + 1)
+    want = pull * (words / 2) / (pull * got["size"]).sum()
+    for size in (10, 160):
+        drawn = got["size"] == size
+        assert abs(got.copies[drawn].mean() - want[drawn].mean()) < 0.03
+    assert abs((got.copies * got["size"]).sum() - words / 2) <= 10
+
+
 def test_mix_of_odd_rows(odd):
     got = mixing.mix(odd, (3, 1, 2), share=1.5, most=2).toPandas().set_index("doc_id")
     assert len(got) == 9 and got["size"][1] == 0 and got["size"][5] == 30_000
