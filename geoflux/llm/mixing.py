@@ -92,7 +92,8 @@ def copies(documents: DataFrame, aims: DataFrame, key: str = "doc_id", seed: int
     # Probabilities in proportion to ``pull``, scaled so that the words expected are those that the sample must give.
     pull = F.sqrt(F.col("size") + 1)
     pulls = documents.groupBy(F.col("source").alias("_source")).agg(F.sum(F.col("size") * pull).alias("_pulls"))
-    aims = aims.join(pulls, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    # One row for each source. Its size is known once written, so the documents need not be shuffled by source.
+    aims = storage.cut(aims.join(pulls, F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
     joined = documents.join(aims, F.col("source").eqNullSafe(F.col("_source")))
     chance = F.least(F.lit(SUREST), F.col("_chance") * F.col("source_size") * pull / F.col("_pulls"))
     # Random odds over inclusion odds, as the share x / (1 + x) that lies between 0 and 1.
