@@ -99,6 +99,25 @@ def test_upsample_seconds_181_rows(spark):
     assert vals[:60] == [1.0] * 60 and vals[60:120] == [None] * 60 and vals[120:180] == [3.0] * 60 and vals[180] == 4.0
 
 
+def test_resampling_makes_empty_minutes_after_the_shuffle(spark, capsys):
+    # Valued minutes 23:58 and, two days later, 00:01, with a row without a value before and one after them.
+    day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    at = [day + dt.timedelta(minutes=m) for m in (1430, 1438, 1438, 2881, 2890)]
+    v = spark.createDataFrame([("ABC", t, x) for t, x in zip(at, (None, 1.0, 3.0, 5.0, None))], "station string, time timestamp, x double")
+    found = SE.resample_minute(v, min_samples=1)
+    got = [(r.minute.astimezone(dt.timezone.utc), r.n, r.x_mean) for r in found.orderBy("minute").collect()]
+    known = {1438: (2, 2.0), 2881: (1, 5.0)}
+    assert got == [(day + dt.timedelta(minutes=m), *known.get(m, (0, None))) for m in range(1438, 2882)]
+    assert_made_last(found, capsys)
+
+
+def assert_made_last(frame, capsys):
+    """The rows made by the last explode do not go through a shuffle."""
+    capsys.readouterr()
+    frame.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Generate explode")[0]
+
+
 def test_daily_activity_example(spark):
     m = spark.createDataFrame([("ABC", ts(i), v) for i, v in enumerate([1.0, None, 4.0, 2.0])],
                               "station string, minute timestamp, h double")
