@@ -99,6 +99,13 @@ def test_upsample_seconds_181_rows(spark):
     assert vals[:60] == [1.0] * 60 and vals[60:120] == [None] * 60 and vals[120:180] == [3.0] * 60 and vals[180] == 4.0
 
 
+def test_upsampled_seconds_are_made_last(spark, capsys):
+    m = spark.createDataFrame([("ABC", ts(0), 1.0), ("ABC", ts(3), 4.0)], "station string, minute timestamp, h double")
+    SE.upsample_seconds(m).explain()
+    seconds, minutes, _ = capsys.readouterr().out.split("Generate explode", 2)
+    assert "Exchange" not in seconds + minutes  # neither the seconds nor the minutes between the rows are shuffled
+
+
 def test_resampling_makes_empty_minutes_after_the_shuffle(spark, capsys):
     # Valued minutes 23:58 and, two days later, 00:01, with a row without a value before and one after them.
     day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
