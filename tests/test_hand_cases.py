@@ -125,6 +125,18 @@ def assert_made_last(frame, capsys):
     assert "Exchange" not in capsys.readouterr().out.split("Generate explode")[0]
 
 
+def test_spliced_seconds_are_not_shuffled(spark, capsys):
+    # The cutover lies within minute 2, whose archive row gives its first second only.
+    a = spark.createDataFrame([("ABC", ts(0), None, None, 1.0), ("ABC", ts(2), None, None, 2.0), ("ABC", ts(3), None, None, 9.0)],
+                              "station string, time timestamp, x double, y double, h double")
+    v = spark.createDataFrame([("ABC", ts(2, 20), 7.0), ("ABC", ts(2, 30), 3.0), ("ABC", ts(2, 30), 5.0)], "station string, time timestamp, x double")
+    stations = spark.createDataFrame([("ABC", ts(2, 30))], "station string, cutover timestamp")
+    found = SE.splice_second(a, v, stations, spark.createDataFrame([("ABC", 100.0)], "station string, h0 double"))
+    got = [(r.h, r.source) for r in found.orderBy("time").collect()]
+    assert got == [(1.0, "archive")] * 60 + [(None, "archive")] * 60 + [(2.0, "archive"), (104.0, "sensor")]
+    assert_made_last(found, capsys)
+
+
 def test_daily_activity_example(spark):
     m = spark.createDataFrame([("ABC", ts(i), v) for i, v in enumerate([1.0, None, 4.0, 2.0])],
                               "station string, minute timestamp, h double")
