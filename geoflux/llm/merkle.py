@@ -1,9 +1,9 @@
 """Merkle trees over the rows of a table: one short digest vouches for every row of a dataset.
 
-Rows are the leaves of one tree per group, and the groups' roots are the leaves of a last tree. Each level
-joins its nodes with themselves on the computed place of their siblings, and the first node of every run
-gives the parent. A level has half the rows of the one below it, so all levels together cost about as much
-as two. On the way down every node gets its path: what has to be hashed, from the node up to the root.
+Rows are the leaves of one tree per group, and the groups' roots are the leaves of a last tree. Trees are
+folded in blocks of consecutive nodes, several levels at once, so a few jobs reach the root of any table;
+one job for each level would fill the driver with plans. On the way down every node gets its path: what has
+to be hashed, from the node up to the root.
 
 A path is text with one step for each level, separated by spaces. A step lists the digests of a run of
 siblings with ``:`` in the node's own place.
@@ -11,13 +11,18 @@ siblings with ``:`` in the node's own place.
 
 from __future__ import annotations
 
+import hashlib
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoflux.llm import storage
 
 OWN = ":"
-PLANNED_LEVELS = 4  # joined in one plan on the way down; longer plans take the driver much memory
+BLOCK = 1024  # nodes at most that one task folds at once
 
 
 def digest(text: Column) -> Column:
@@ -47,31 +52,57 @@ def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return placed.select(*rows.columns, (F.col("_place") + F.col("_before")).alias("at"), "size")
 
 
-def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Add each node's ``step``; a node that is alone in its group has none."""
-    slot = F.col("at") % fanout
-    found = nodes
-    for shift in range(1, fanout):
-        place = F.col("at").bitwiseXOR(F.lit(1)) if fanout == 2 else F.col("at") - slot + (slot + shift) % fanout
-        sibling = nodes.select("tree", F.col("at").alias("_place"), F.col("digest").alias(f"_sibling{shift}")).hint("merge")
-        found = found.withColumn("_place", place).join(sibling, ["tree", "_place"], "left").drop("_place")
-    others = F.array(*[f"_sibling{shift}" for shift in range(1, fanout)])
-    run = [F.when(slot == i, F.lit(OWN)).otherwise(F.coalesce(F.get(others, F.pmod(i - slot, F.lit(fanout)).cast("int") - 1),
-                                                              F.lit(""))) for i in range(fanout)]
-    return found.select(*nodes.columns, F.when(F.col("size") > 1, F.concat(*run)).alias("step"))
+def _block_levels(fanout: int) -> int:
+    """How many levels of a tree one task builds at once."""
+    return max(1, int(math.log(BLOCK, fanout) + 1e-9))
+
+
+def fold_block(digests: list[str], size: int, fanout: int, levels: int) -> tuple[str, list[str | None]]:
+    """The node ``levels`` above a block of consecutive nodes, and each node's steps up to it.
+
+    ``size`` is the number of nodes in the whole tree at this level; a single one is the root and has no steps.
+    """
+    steps: list[list[str]] = [[] for _ in digests]
+    width = 1  # of the block's nodes that a current one stands for
+    for _ in range(levels):
+        if size <= 1:
+            break
+        runs = [digests[i:i + fanout] for i in range(0, len(digests), fanout)]
+        for i in range(len(digests)):
+            run, slot = runs[i // fanout], i % fanout
+            step = "".join(run[:slot]) + OWN + "".join(run[slot + 1:])
+            for path in steps[i * width:(i + 1) * width]:
+                path.append(step)
+        digests = [hashlib.sha256("".join(run).encode()).hexdigest() for run in runs]
+        size, width = -(-size // fanout), width * fanout
+    return digests[0], [" ".join(path) or None for path in steps]
+
+
+def _with_steps(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
+    """Add each node's ``step``, which leads up to the node above its block, and that node's digest as ``top``."""
+    storage.prepare(nodes.sparkSession)
+    found = T.StructType([*nodes.schema.fields, T.StructField("step", T.StringType()), T.StructField("top", T.StringType())])
+
+    def fold(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at")
+        top, steps = fold_block(rows["digest"].to_pylist(), rows["size"][0].as_py(), fanout, levels)
+        rows = rows.append_column("step", pa.array(steps, pa.string())).append_column("top", pa.array([top] * len(steps), pa.string()))
+        return rows.select(found.names)
+
+    return nodes.groupBy("tree", F.floor(F.col("at") / fanout ** levels).alias("_block")).applyInArrow(fold, found)
 
 
 def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
-    """The levels of all trees from the leaves up, and the roots, of ``leaves(tree, at, size, digest, ...)``."""
+    """The blocks of all trees from the leaves up, and the roots, of ``leaves(tree, at, size, digest, ...)``."""
     largest = leaves.agg(F.max("size")).first()[0] or 0
+    width = fanout ** _block_levels(fanout)
     levels, nodes = [], leaves
     while largest > 1:
-        levels.append(storage.cut(_with_siblings(nodes, fanout)))
-        parent = F.when(F.col("step").isNull(), F.col("digest")).otherwise(digest(F.replace("step", F.lit(OWN), "digest")))
-        nodes = levels[-1].where(F.col("at") % fanout == 0).select(
-            "tree", F.floor(F.col("at") / fanout).alias("at"), F.ceil(F.col("size") / fanout).alias("size"),
-            parent.alias("digest"))
-        largest = -(-largest // fanout)
+        levels.append(storage.cut(_with_steps(nodes, fanout, _block_levels(fanout))))
+        nodes = levels[-1].where(F.col("at") % width == 0).select(
+            "tree", F.floor(F.col("at") / width).alias("at"), F.ceil(F.col("size") / width).alias("size"),
+            F.col("top").alias("digest"))
+        largest = -(-largest // width)
     return levels, nodes
 
 
@@ -80,13 +111,12 @@ def _paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout:
     tops = tops.select("tree", F.lit(0).cast("long").alias("at"), "subroot", "path")
     if not levels:
         return leaves.join(tops, ["tree", "at"])
+    width = fanout ** _block_levels(fanout)
     for height, level in reversed(list(enumerate(levels))):
-        above = tops.withColumnRenamed("at", "_above").hint("merge")
+        above = tops.withColumnRenamed("at", "_above")
         kept = ["tree", "at"] if height else leaves.columns
-        tops = level.withColumn("_above", F.floor(F.col("at") / fanout)).join(above, ["tree", "_above"]).select(
+        tops = level.withColumn("_above", F.floor(F.col("at") / width)).join(above, ["tree", "_above"]).select(
             *kept, "subroot", F.concat_ws(" ", "step", "path").alias("path"))
-        if height and height % PLANNED_LEVELS == 0:
-            tops = storage.cut(tops)
     return tops
 
 

@@ -48,6 +48,22 @@ def test_manifest_equals_recursive_version(rows, fanout):
     check(rows(data), fanout)
 
 
+@pytest.mark.parametrize("fanout", [2, 3])
+def test_manifest_of_several_blocks(rows, fanout, monkeypatch):
+    monkeypatch.setattr(merkle, "BLOCK", 9)
+    check(rows([(i, f"text {i}", "de" if i % 11 else None, "s") for i in range(83)]), fanout)
+
+
+def test_few_jobs_reach_the_root(spark, rows):
+    frame = rows([(i, f"text {i}", "en", "s") for i in range(600)])
+    leaves = frame.select("doc_id", "lang", merkle.row_digest(F.col("text")).alias("leaf"))
+    spark.sparkContext.setJobGroup("manifest", "")
+    merkle.manifest(leaves, "lang", "doc_id").collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("manifest")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 40
+
+
 def test_manifest_of_odd_rows(rows, odd):
     check(odd)
     check(rows([(5, "one", "en", "s")]))
