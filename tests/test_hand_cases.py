@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from geoflux.operators import curves as C
@@ -243,3 +244,12 @@ def test_reading_an_empty_store_keeps_shared_schemas(spark, tmp_path):
     s = Store(spark, str(tmp_path / "store"))
     assert "day" in s.read("k_index").columns and "day" in s.read("disturbance").columns
     assert (list(K_INDEX.fieldNames()), list(DISTURBANCE.fieldNames())) == before
+
+
+def test_candidate_curves_come_in_small_batches():
+    days = pd.DataFrame({"station": "ABC", "day": T0.date(), "anchors": [[float(i + h) for h in range(24)] for i in range(150)],
+                         "level": 1.0, "n_days": 3})
+    found = list(C._fit_batches([days, days[:0]]))
+    assert max(map(len, found)) <= C.FIT_ROWS * len(C.MODEL_ORDER)
+    spline = pd.concat(found).query("model == 'spline'")
+    assert [a[0] for a in spline.anchors] == list(range(150)) and len(pd.concat(found)) == 150 * len(C.MODEL_ORDER)
