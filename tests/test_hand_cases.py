@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from geoflux import session as S
 from geoflux.operators import curves as C
 from geoflux.operators import despike as D
 from geoflux.operators import field as FL
@@ -253,3 +254,10 @@ def test_candidate_curves_come_in_small_batches():
     assert max(map(len, found)) <= C.FIT_ROWS * len(C.MODEL_ORDER)
     spline = pd.concat(found).query("model == 'spline'")
     assert [a[0] for a in spline.anchors] == list(range(150)) and len(pd.concat(found)) == 150 * len(C.MODEL_ORDER)
+
+
+def test_task_sizes_do_not_follow_the_tables(spark):
+    S.apply_conf(spark)
+    assert spark.range(10).repartition("id").rdd.getNumPartitions() <= 10  # few rows: few tasks
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
