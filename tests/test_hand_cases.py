@@ -261,3 +261,13 @@ def test_task_sizes_do_not_follow_the_tables(spark):
     assert spark.range(10).repartition("id").rdd.getNumPartitions() <= 10  # few rows: few tasks
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
+def test_instants_are_grouped_after_the_shuffle_only(spark, capsys):
+    v = spark.createDataFrame([("ABC", ts(0), 1.0, 2.0, 3.0, ts(1)), ("ABC", ts(0), 3.0, 2.0, 3.0, ts(2))],
+                              "station string, time timestamp, x double, y double, z double, received_at timestamp")
+    found = FL.dedupe_mean(v)
+    capsys.readouterr()
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[1]
+    assert [(r.x, r.n_rows) for r in found.collect()] == [(2.0, 2)]
