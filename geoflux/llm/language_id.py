@@ -30,12 +30,15 @@ UNKNOWN = "und"
 # Fractions, circled numbers and the like count as word characters, but are no letters.
 _NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_RUN = re.compile(r"[^\W\d_]+")  # many times faster; only runs with such numbers are split further
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[str]:
     """Lower-cased runs of letters, each with a mark before it, in parts of at most ``LONGEST``."""
-    found = _WORD.findall(text.lower())
+    found = _RUN.findall(text.lower())
+    if not all(map(str.isalpha, found)):
+        found = [w for run in found for w in ([run] if run.isalpha() else _WORD.findall(run))]
     if len(text) > LONGEST and max(map(len, found), default=0) >= LONGEST:
         found = [w[i:i + LONGEST - 1] for w in found for i in range(0, len(w), LONGEST - 1)]
     return found
