@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,9 @@ from geoflux.operators import linear_model as LM
 from geoflux.operators import quiet as Q
 from geoflux.operators import series as SE
 from geoflux.operators import spectral as SP
+from geoflux.sinks import exports as EX
 from geoflux.sources import feeds as FD
+from geoflux.sources import observatory_files as OF
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -271,3 +275,13 @@ def test_instants_are_grouped_after_the_shuffle_only(spark, capsys):
     found.explain()
     assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[1]
     assert [(r.x, r.n_rows) for r in found.collect()] == [(2.0, 2)]
+
+
+def test_preview_averages_only_the_rows_it_shows(spark, capsys):
+    v = spark.createDataFrame([("ABC", ts(0, 1), 1.0), ("ABC", ts(0, 1), 3.0), ("ABC", ts(0, 2), 9.0), ("ABC", ts(5), None)],
+                              "station string, time timestamp, value double")
+    found = EX.preview_sample(v, "2026-01-01 00:00:00", "2026-01-01 23:59:59")
+    assert [(r.n, r.value) for r in found.collect()] == [(1, 2.0)]
+    capsys.readouterr()
+    found.explain()
+    assert "min(time" in capsys.readouterr().out
