@@ -277,6 +277,15 @@ def test_instants_are_grouped_after_the_shuffle_only(spark, capsys):
     assert [(r.x, r.n_rows) for r in found.collect()] == [(2.0, 2)]
 
 
+def test_samples_are_numbered_hour_by_hour(spark, capsys):
+    v = spark.createDataFrame([("ABC", ts(m), float(m)) for m in (61, 0, 59, 1500, 60)], "station string, time timestamp, value double")
+    found = EX.export_csv(v, "h")
+    assert [r.line.split(";")[1] for r in found.orderBy("line_no").collect()] == ["h", "0.0", "59.0", "60.0", "61.0", "1500.0"]
+    capsys.readouterr()
+    found.explain()
+    assert "date_trunc(hour" in capsys.readouterr().out
+
+
 def test_preview_averages_only_the_rows_it_shows(spark, capsys):
     v = spark.createDataFrame([("ABC", ts(0, 1), 1.0), ("ABC", ts(0, 1), 3.0), ("ABC", ts(0, 2), 9.0), ("ABC", ts(5), None)],
                               "station string, time timestamp, value double")
