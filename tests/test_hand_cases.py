@@ -294,3 +294,13 @@ def test_preview_averages_only_the_rows_it_shows(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "min(time" in capsys.readouterr().out
+
+
+def test_frames_are_sorted_in_parts():
+    x = np.random.RandomState(3).normal(size=200_000)
+    tracemalloc.start()
+    median, *_ = D.flags(x, np.ones(len(x), dtype=bool), 9, 6.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * x.nbytes  # all frames at once take 19 times the values, several times over
+    assert median[D.FRAMES + 9] == np.median(x[D.FRAMES:D.FRAMES + 19]) and median[-10] == np.median(x[-19:])
