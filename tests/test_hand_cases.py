@@ -277,6 +277,16 @@ def test_instants_are_grouped_after_the_shuffle_only(spark, capsys):
     assert [(r.x, r.n_rows) for r in found.collect()] == [(2.0, 2)]
 
 
+def test_activity_of_samples_spans_hours_but_not_days(spark, capsys):
+    at = [(0, 1.0), (59, 2.0), (60, 5.0), (200, 4.0), (1440, 50.0), (1441, 52.0)]
+    s = spark.createDataFrame([("ABC", ts(m), h, 1) for m, h in at], "station string, time timestamp, h double, w int")
+    found = Q.daily_activity_weighted(s, 1)
+    assert [(r.delta_h, r.n, r.h_mean) for r in found.orderBy("day").collect()] == [(5 / 3, 4, 3.0), (2.0, 2, 51.0)]
+    capsys.readouterr()
+    found.explain()
+    assert re.search(r"lag\(h#.*windowspecdefinition\(station#\d+, _hour#", capsys.readouterr().out)
+
+
 def test_samples_are_numbered_hour_by_hour(spark, capsys):
     v = spark.createDataFrame([("ABC", ts(m), float(m)) for m in (61, 0, 59, 1500, 60)], "station string, time timestamp, value double")
     found = EX.export_csv(v, "h")
