@@ -277,6 +277,19 @@ def test_instants_are_grouped_after_the_shuffle_only(spark, capsys):
     assert [(r.x, r.n_rows) for r in found.collect()] == [(2.0, 2)]
 
 
+def test_samples_of_a_station_need_not_meet_in_one_task(spark, capsys):
+    a = spark.createDataFrame([("ABC", ts(0), None, 1.0), ("ABC", ts(1), None, 2.0)], "station string, time timestamp, x double, h double")
+    v = spark.createDataFrame([("ABC", ts(3), 7.0)], "station string, time timestamp, x double")
+    stations = spark.createDataFrame([("ABC", ts(2))], "station string, cutover timestamp")
+    files = spark.createDataFrame([("blv/ABC/ABC2025.blv", "")], "path string, content string")
+    found = SE.splice_second_weighted(a, v, F.broadcast(stations), OF.station_baseline(files))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "SortMergeJoin [station" not in plan
+    assert [(r.h, r.w) for r in found.where("source = 'archive'").orderBy("time").collect()] == [(1.0, 60), (2.0, 1)]
+
+
 def test_activity_of_samples_spans_hours_but_not_days(spark, capsys):
     at = [(0, 1.0), (59, 2.0), (60, 5.0), (200, 4.0), (1440, 50.0), (1441, 52.0)]
     s = spark.createDataFrame([("ABC", ts(m), h, 1) for m, h in at], "station string, time timestamp, h double, w int")
