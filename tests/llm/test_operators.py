@@ -267,6 +267,18 @@ def test_passages_that_others_quote_in_part(rows):
     assert got >= {(i + a, i + b) for i in range(0, 400, 10) for a, b in ((5, 6), (6, 5))}
 
 
+def test_passages_of_long_and_short_texts(rows):
+    """Passages are found wherever they lie, and the plan makes the rows of crowded places once."""
+    first, second = random_words(1, 60), random_words(2, 55)
+    data = [(1, " ".join(random_words(3, 3000) + first + random_words(4, 900) + second), "en", "a"),
+            (2, " ".join(second + random_words(5, 20) + first), "en", "a"), (3, " ".join(random_words(6, 9) + first), "en", "a")]
+    found = passages.shared_passages(rows(data))
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow lengthen") == 1
+    got = {tuple(r) for r in found.collect()}
+    assert got == {(1, 3960, 4015, 2, 0), (1, 3000, 3060, 3, 9), (2, 75, 135, 1, 3000), (2, 0, 55, 1, 3960), (2, 75, 135, 3, 9),
+                   (3, 9, 69, 1, 3000)}
+
+
 # ------------------------------------------------------------------ licences and pages
 def test_license_notices(rows):
     # Plain lines are made up; the notices are usual ones.
