@@ -1,14 +1,17 @@
 """Job state after stops and repeats, update scopes, damaged files and second deliveries."""
 import datetime as dt
+import pathlib
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoflux.operators.kindex import k_daily_summary
-from geoflux.plans import daily_curve, disturbance
+from geoflux.plans import daily_curve, disturbance, kindex
 from geoflux.sinks.ingest import vector_ingest
 from geoflux.sinks.store import Store
 from geoflux.sources.observatory_files import iaga_folder_load
+from geoflux.tables import SCHEMAS, VECTOR_SAMPLES
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -27,6 +30,25 @@ def test_points_of_a_stopped_run_are_replaced(spark, store):
     assert {r["run_id"]: r["count"] for r in store.read("sr_curve").groupBy("run_id").count().collect()} == {7: 1440, 8: 1440}
 
 
+def test_backfills_share_one_minute_history(spark, tmp_path):
+    """Made-up archive days; two overlapping backfills give the same K with a common history and with their own."""
+    minute = F.timestamp_seconds(F.lit(1766880000) + F.col("id") * 60)  # from 2025-12-28 on
+    archive = spark.range(6 * 1440).select(F.lit("AAA").alias("station"), minute.alias("time"), F.lit(None).cast("double").alias("x"),
+                                           (25000 + F.pmod(F.col("id") * 7, F.lit(13 + F.col("id") / 1440))).alias("h"))
+    stations = spark.createDataFrame([("AAA", T0 + dt.timedelta(days=9), None)], "station string, cutover timestamp, k_limits array<double>")
+    tables = SimpleNamespace(minute_archive=archive, stations=stations, vector_samples=spark.createDataFrame([], VECTOR_SAMPLES),
+                             baseline_files=spark.createDataFrame([], SCHEMAS["baseline_files"]))
+    found = []
+    for name in ("common", "own"):
+        store = Store(spark, f"file://{tmp_path}/{name}")
+        inputs = daily_curve.SrInputs(tables, store=store, first=T0, last="2026-01-02 06:00:00") if name == "common" else None
+        kindex.k_index_backfill(store, tables, T0, "2026-01-01 12:00:00", inputs=inputs)
+        table, _ = kindex.k_index_backfill(store, tables, "2026-01-01 06:00:00", "2026-01-02 06:00:00", recalculate=True, inputs=inputs)
+        found.append(sorted(map(str, table.drop("created_at").collect())))
+    assert len(found[0]) == 11 and found[0] == found[1]
+    assert len(list(pathlib.Path(tmp_path, "common", "_results").glob("sr_minutes-*"))) == 1
+
+
 def test_run_ids_differ_beyond_256_revisions(spark):
     rows = spark.createDataFrame([(s, r) for s in ("AAA", "AAB") for r in (0, 255, 256, 257)], "station string, revision int")
     ids = rows.select(daily_curve.run_id(F.col("station"), F.lit(T0.date()), F.col("revision")).alias("i"), "revision")
