@@ -83,6 +83,17 @@ def test_hampel_edges_and_blocks(spark):
         assert med[p] == float(np.median(xs[p - 10:p + 9]))
 
 
+def test_hampel_returns_only_the_columns_asked_for(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    v = spark.createDataFrame([("AAA", t0 + dt.timedelta(seconds=i), t0, 900.0 if i == 30 else float(i % 7)) for i in range(60)],
+                              "station string, time timestamp, received_at timestamp, x double")
+    names = ["station", "time", "x", "median", "isolated"]
+    few = D.hampel(v, ["station"], columns=names)
+    assert few.columns == names
+    assert sorted(map(str, few.collect())) == sorted(map(str, D.hampel(v, ["station"]).select(names).collect()))
+    assert few.where("isolated").count() == 1
+
+
 def test_interpolate_limited_example(spark):
     m = spark.createDataFrame([("ABC", ts(0), 0.0), ("ABC", ts(5), 10.0)], "station string, minute timestamp, value double")
     got = SE.interpolate_limited(m, "value", limit=2).orderBy("minute").collect()
