@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
 CACHED_WORDS = 500_000  # of one worker
 SIGNS = ".,;:!?"        # at a word's end they are tokens of their own
+_NOT_AFTER_LETTERS = re.compile("[^a-z][.,] ")
 
 
 def tokenizer_file(name: str) -> str:
@@ -16,6 +18,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _parted(text: str) -> str:
+    """``text`` with letters in lower case and a sign that follows them as a word of its own.
+
+    The same letters are then looked up as one word wherever they stand. Texts with signs after other signs keep
+    them, as a run of signs may be one token; so do texts that may name special tokens their capitals.
+    """
+    text = text.replace("\n", " ")
+    if text.isascii() and "<|" not in text:
+        text = text.lower()
+    if _NOT_AFTER_LETTERS.search(text):
+        return text
+    return text.replace(", ", " , ").replace(". ", " . ")
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens never cross white space.
 
@@ -40,20 +56,22 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        split = [_parted(t or "").split(" ") for t in texts]
         if len(self.known) > self.cached_words:
             self.known, self.older = {}, self.known if self.keep_older else {}
         known, older = self.known, self.older
-        new = {w for words in split for w in words if w not in known}
-        again = new & older.keys()
+        new = set().union(*split).difference(known)
+        again = [w for w in new if w in older]
         known.update((w, older.pop(w)) for w in again)
-        self._learn(new - again)
-        return [b"".join([known[w] for w in words]) for words in split]
+        self._learn(new.difference(again))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of new words: letters with signs after them from their two parts, others whole."""
         known, parts, others = self.known, [], []
-        for w in words:
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        self._encode_letters(plain)
+        for w in words.difference(plain):
             letters = w.rstrip(SIGNS)
             if letters.isalpha():
                 parts.append((w, letters.lower() if letters.isascii() else letters, w[len(letters):]))
@@ -84,7 +102,7 @@ class WordEncoder:
 
     def _keep(self, words: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
         data, cuts = ids.tobytes(), (4 * cuts).tolist()
-        self.known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        self.known.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
 @lru_cache(maxsize=2)
